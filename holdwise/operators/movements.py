@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdwise.functions.columns import null_placeholder_date
 from holdwise.operators.lots import latest_by
+from holdwise.sources.lookups import bounded_broadcast
 
 TXN_KEY = ["product_family", "transaction_id"]
 
@@ -207,8 +208,8 @@ def rejected_rows(lots: DataFrame, txns: DataFrame, survivors: DataFrame) -> Dat
 def categorize(survivors: DataFrame, categories: DataFrame) -> DataFrame:
     """Map each movement's family transaction type to a user-facing category; unknown types are 'other'.
 
-    The mapping is a fixed-size lookup (one row per family and type), so it is
-    broadcast; the movements are never shuffled for it.
+    The mapping is a lookup with one row per family and type; it is broadcast
+    when its size check passes, so the movements are not shuffled for it.
     """
     mapping = categories.select(
         F.col("product_family").alias("_pf"),
@@ -217,7 +218,7 @@ def categorize(survivors: DataFrame, categories: DataFrame) -> DataFrame:
     ).dropDuplicates(["_pf", "_tt"])
     trimmed = F.regexp_replace(F.col("transaction_type"), r"^\s+|\s+\z", "")
     joined = survivors.join(
-        F.broadcast(mapping),
+        bounded_broadcast(mapping),
         (F.col("product_family") == F.col("_pf")) & (trimmed == F.col("_tt")),
         "left",
     )
