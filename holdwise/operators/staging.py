@@ -101,6 +101,9 @@ def stage_detail(raw_positions: DataFrame) -> DataFrame:
         json_text(v, p + "voucherPaymentIndicator").alias("voucher_payment_indicator"),
         json_text(v, p + "voucherPaymentPeriodicity").alias("voucher_payment_periodicity"),
         json_text(v, p + "anbimaCategory").alias("anbima_category"),
+        json_decimal(v, p + "issueUnitPrice.amount").alias("issue_unit_price"),
+        json_text(v, p + "issueUnitPrice.currency").alias("issue_unit_price_currency"),
+        json_date(v, p + "gracePeriodDate").alias("grace_period_date"),
     )
 
 
