@@ -54,28 +54,30 @@ def sum_lots(lots: DataFrame) -> DataFrame:
     )
 
 
-def replay_quantity(movements: DataFrame) -> DataFrame:
+def replay_quantity(movements: DataFrame, keys=HOLDING_SERIES) -> DataFrame:
     """Replay each holding's movements over all time.
 
     'ENTRADA' adds and anything else subtracts; a NULL quantity counts 0.
     Undated sells sort last and other undated movements first. Movements net
     per day before the running total, which gives the lowest running total.
+    ``keys`` names the series (a holding by default; an investment id for audits).
     """
-    m = movements.repartition(*HOLDING_SERIES).select(
-        *HOLDING_SERIES,
+    keys = list(keys)
+    m = movements.repartition(*keys).select(
+        *keys,
         effective_date("transaction_date", "movement_type").alias("effective_date"),
         signed_quantity("quantity", "movement_type").alias("signed_quantity"),
         F.col("quantity").isNotNull().alias("has_quantity"),
     )
-    daily = m.groupBy(*HOLDING_SERIES, "effective_date").agg(
+    daily = m.groupBy(*keys, "effective_date").agg(
         F.sum("signed_quantity").cast(MEASURE).alias("day_net"),
         F.count(F.when(F.col("has_quantity"), 1)).alias("n_qty"),
     )
-    w = Window.partitionBy(*HOLDING_SERIES).orderBy("effective_date").rowsBetween(
+    w = Window.partitionBy(*keys).orderBy("effective_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = daily.withColumn("running_total", F.sum("day_net").over(w))
-    return running.groupBy(*HOLDING_SERIES).agg(
+    return running.groupBy(*keys).agg(
         F.sum("day_net").cast(MEASURE).alias("quantity_derived"),
         F.min("running_total").cast(MEASURE).alias("min_running_total"),
         F.sum("n_qty").alias("n_qty_receipts"),

@@ -174,17 +174,20 @@ BALANCES_CONTRACT_COLUMNS = [
 ]
 
 
-def stage_transactions(raw_transactions: DataFrame) -> DataFrame:
+def stage_transactions(raw_transactions: DataFrame, keep_json: bool = False) -> DataFrame:
     """Every delivered movement conformed: direction, type, date, quantity and amounts.
 
     Funds date and count their movements by conversion date and quota
     quantity; equities carry their gross as ``transactionValue`` and no net.
+    ``keep_json`` carries the verbatim JSON text along for audits.
     """
+    extra = ["transaction_json"] if keep_json else []
     t = raw_transactions.select(
         *_envelope(raw_transactions),
         "payload_source",
         "page",
         "query_window",
+        *extra,
         parse_json("transaction_json").alias("_v"),
     )
     v = F.col("_v")
@@ -195,6 +198,7 @@ def stage_transactions(raw_transactions: DataFrame) -> DataFrame:
         "payload_source",
         "page",
         "query_window",
+        *extra,
         v.isNotNull().alias("payload_valid"),
         json_text(v, "$.transactionId").alias("transaction_id"),
         json_text(v, "$.type").alias("movement_type"),
