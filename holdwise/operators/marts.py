@@ -185,7 +185,9 @@ def _scoped(df: DataFrame, parties: DataFrame | None) -> DataFrame:
     return df.join(parties.select("party_id").distinct(), "party_id", "left_semi")
 
 
-def wealth_holdings(fct: DataFrame, dim: DataFrame, parties: DataFrame | None = None) -> DataFrame:
+def wealth_holdings(
+    fct: DataFrame, dim: DataFrame, parties: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """What each customer holds now, named and rounded for reading.
 
     ``parties`` (a DataFrame with ``party_id``) scopes the report before the
@@ -195,7 +197,7 @@ def wealth_holdings(fct: DataFrame, dim: DataFrame, parties: DataFrame | None =
     cur = latest_sync_rows(_scoped(fct, parties))
     d = dim.select("product_family", "holding_key", "holding_name")
     j = cur.join(d, ["product_family", "holding_key"], "left")
-    return j.select(
+    out = j.select(
         "party_id",
         "institution_name",
         "institution_id",
@@ -213,11 +215,14 @@ def wealth_holdings(fct: DataFrame, dim: DataFrame, parties: DataFrame | None =
         F.col("snapshot_created_at").alias("synced_at"),
         "data_quality_flags",
         F.col("gross_amount").alias("_gross"),
-    ).orderBy(F.col("_gross").desc_nulls_last(), F.col("holding_key").asc_nulls_last()).drop("_gross")
+    )
+    if ordered:
+        out = out.orderBy(F.col("_gross").desc_nulls_last(), F.col("holding_key").asc_nulls_last())
+    return out.drop("_gross")
 
 
 def wealth_movements(
-    movements: DataFrame, fct: DataFrame, dim: DataFrame, parties: DataFrame | None = None
+    movements: DataFrame, fct: DataFrame, dim: DataFrame, parties: DataFrame | None = None, ordered: bool = True
 ) -> DataFrame:
     """The movements behind each account's current holdings, named and rounded, by date then id."""
     cur = latest_sync_rows(_scoped(fct, parties)).select(
@@ -227,7 +232,7 @@ def wealth_movements(
     j = mov.join(cur, ["account_id", "product_family", "holding_key"]).join(
         dim.select("product_family", "holding_key", "holding_name"), ["product_family", "holding_key"]
     )
-    return j.select(
+    out = j.select(
         "party_id",
         "transaction_date",
         "institution_name",
@@ -245,4 +250,7 @@ def wealth_movements(
         "currency",
         "transaction_id",
         "data_quality_flags",
-    ).orderBy(F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last())
+    )
+    if ordered:
+        out = out.orderBy(F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last())
+    return out
