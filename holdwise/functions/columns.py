@@ -41,6 +41,21 @@ def json_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def json_object(v: Column, path: str, fields: str) -> Column:
+    """The object at ``path`` cast once to a struct of the named fields (``fields`` is a DDL struct body).
+
+    Each field is read independently: a field that is absent or cannot be
+    cast is NULL on its own, and scalars read as ``string`` keep their plain
+    text. One cast replaces one path lookup per field.
+    """
+    return F.try_variant_get(v, path, f"struct<{fields}>")
+
+
+def text_decimal(c: str | Column, dtype: str = MONEY) -> Column:
+    """Numeric text as a decimal; anything else is NULL."""
+    return col(c).try_cast(dtype)
+
+
 def json_decimal(v: Column, path: str, dtype: str = MONEY) -> Column:
     """Number or numeric string at ``path`` as a decimal; anything else is NULL."""
     return json_text(v, path).try_cast(dtype)

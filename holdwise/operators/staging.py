@@ -1,7 +1,8 @@
 """Staging: a 1:1 typed flatten of each delivered row; nothing repaired or dropped.
 
-Each payload is parsed once into a variant and every field is read from that
-value, so the JSON text is never scanned twice. All five product families share
+Each payload is parsed once into a variant and cast once into a struct of the
+fields staging reads, so the JSON text is scanned once and no field costs a
+separate path lookup. All five product families share
 one conformed shape: a field a family does not deliver is simply NULL, and the
 family-specific choices (funds' quota columns, equities' price factor) are
 ``when`` expressions on ``product_family``.
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 from holdwise.functions.columns import (
     RATE,
     as_double,
-    json_date,
-    json_decimal,
-    json_text,
+    json_object,
     lower_family,
     parse_json,
     required_wall_clock,
     strict_date,
+    text_decimal,
 )
 
 BANK = "bank_fixed_incomes"
@@ -64,6 +64,39 @@ def _family(name: str) -> Column:
     return F.col("product_family") == name
 
 
+_MONEY = "struct<amount:string,currency:string>"
+_REMUNERATION = (
+    "struct<indexer:string,preFixedRate:string,postFixedIndexerPercentage:string,"
+    "rateType:string,ratePeriodicity:string,calculation:string>"
+)
+
+# Fields read from a detail payload's ``data`` object, all as text.
+DETAIL_FIELDS = (
+    "isinCode:string,issuerInstitutionCnpjNumber:string,debtorCnpjNumber:string,cnpjNumber:string,"
+    "productName:string,ticker:string,issueDate:string,dueDate:string,purchaseDate:string,"
+    "investmentType:string,debtorName:string,name:string,taxExemptProduct:string,"
+    "voucherPaymentIndicator:string,voucherPaymentPeriodicity:string,anbimaCategory:string,"
+    f"gracePeriodDate:string,remuneration:{_REMUNERATION},issueUnitPrice:{_MONEY}"
+)
+
+# Fields read from a balances payload's ``data`` object.
+BALANCES_FIELDS = (
+    "quantity:string,quotaQuantity:string,priceFactor:string,referenceDate:string,referenceDateTime:string,"
+    "preFixedRate:string,postFixedIndexerPercentage:string,"
+    f"closingPrice:{_MONEY},quotaGrossPriceValue:{_MONEY},updatedUnitPrice:{_MONEY},grossAmount:{_MONEY},"
+    f"netAmount:{_MONEY},incomeTax:{_MONEY},incomeTaxProvision:{_MONEY},financialTransactionTax:{_MONEY},"
+    f"financialTransactionTaxProvision:{_MONEY}"
+)
+
+# Fields read from a movement, at the JSON root.
+TRANSACTION_FIELDS = (
+    "transactionId:string,type:string,transactionType:string,transactionTypeAdditionalInfo:string,"
+    "transactionDate:string,transactionConversionDate:string,transactionQuantity:string,"
+    f"transactionQuotaQuantity:string,transactionValue:{_MONEY},transactionGrossValue:{_MONEY},"
+    f"transactionNetValue:{_MONEY}"
+)
+
+
 def stage_detail(raw_positions: DataFrame) -> DataFrame:
     """Every ``detail`` delivery typed and flattened: instrument identity and terms.
 
@@ -71,39 +104,38 @@ def stage_detail(raw_positions: DataFrame) -> DataFrame:
     raw envelope column, which becomes ``product_family``.
     """
     d = raw_positions.where(F.col("payload_kind") == "detail")
-    d = d.select(*_envelope(d), parse_json("payload_json").alias("_v"))
-    v = F.col("_v")
-    p = "$.data."
+    v = parse_json("payload_json")
+    d = d.select(*_envelope(d), v.isNotNull().alias("payload_valid"), json_object(v, "$.data", DETAIL_FIELDS).alias("_d"))
+    f = lambda name: F.col(f"_d.{name}")
+    r = lambda name: F.col(f"_d.remuneration.{name}")
     return d.select(
         *ENVELOPE,
-        v.isNotNull().alias("payload_valid"),
-        json_text(v, p + "isinCode").alias("isin_code"),
-        json_text(v, p + "issuerInstitutionCnpjNumber").alias("issuer_cnpj"),
-        json_text(v, p + "debtorCnpjNumber").alias("debtor_cnpj"),
-        json_text(v, p + "cnpjNumber").alias("fund_cnpj"),
-        json_text(v, p + "productName").alias("product_name"),
-        json_text(v, p + "ticker").alias("ticker"),
-        json_text(v, p + "remuneration.indexer").alias("indexer"),
-        json_date(v, p + "issueDate").alias("issue_date"),
-        json_date(v, p + "dueDate").alias("due_date"),
-        json_date(v, p + "purchaseDate").alias("purchase_date"),
-        json_text(v, p + "investmentType").alias("investment_type"),
-        json_text(v, p + "debtorName").alias("debtor_name"),
-        json_text(v, p + "name").alias("fund_name"),
-        json_decimal(v, p + "remuneration.preFixedRate", RATE).alias("pre_fixed_rate"),
-        json_decimal(v, p + "remuneration.postFixedIndexerPercentage", RATE).alias(
-            "post_fixed_indexer_percentage"
-        ),
-        json_text(v, p + "remuneration.rateType").alias("rate_type"),
-        json_text(v, p + "remuneration.ratePeriodicity").alias("rate_periodicity"),
-        json_text(v, p + "remuneration.calculation").alias("calculation"),
-        json_text(v, p + "taxExemptProduct").alias("tax_exempt"),
-        json_text(v, p + "voucherPaymentIndicator").alias("voucher_payment_indicator"),
-        json_text(v, p + "voucherPaymentPeriodicity").alias("voucher_payment_periodicity"),
-        json_text(v, p + "anbimaCategory").alias("anbima_category"),
-        json_decimal(v, p + "issueUnitPrice.amount").alias("issue_unit_price"),
-        json_text(v, p + "issueUnitPrice.currency").alias("issue_unit_price_currency"),
-        json_date(v, p + "gracePeriodDate").alias("grace_period_date"),
+        "payload_valid",
+        f("isinCode").alias("isin_code"),
+        f("issuerInstitutionCnpjNumber").alias("issuer_cnpj"),
+        f("debtorCnpjNumber").alias("debtor_cnpj"),
+        f("cnpjNumber").alias("fund_cnpj"),
+        f("productName").alias("product_name"),
+        f("ticker").alias("ticker"),
+        r("indexer").alias("indexer"),
+        strict_date(f("issueDate")).alias("issue_date"),
+        strict_date(f("dueDate")).alias("due_date"),
+        strict_date(f("purchaseDate")).alias("purchase_date"),
+        f("investmentType").alias("investment_type"),
+        f("debtorName").alias("debtor_name"),
+        f("name").alias("fund_name"),
+        text_decimal(r("preFixedRate"), RATE).alias("pre_fixed_rate"),
+        text_decimal(r("postFixedIndexerPercentage"), RATE).alias("post_fixed_indexer_percentage"),
+        r("rateType").alias("rate_type"),
+        r("ratePeriodicity").alias("rate_periodicity"),
+        r("calculation").alias("calculation"),
+        f("taxExemptProduct").alias("tax_exempt"),
+        f("voucherPaymentIndicator").alias("voucher_payment_indicator"),
+        f("voucherPaymentPeriodicity").alias("voucher_payment_periodicity"),
+        f("anbimaCategory").alias("anbima_category"),
+        text_decimal(f("issueUnitPrice.amount")).alias("issue_unit_price"),
+        f("issueUnitPrice.currency").alias("issue_unit_price_currency"),
+        strict_date(f("gracePeriodDate")).alias("grace_period_date"),
     )
 
 
@@ -118,38 +150,36 @@ def stage_balances(raw_positions: DataFrame) -> DataFrame:
     1 and a zero factor giving NULL); reference_date is the valuation day.
     """
     b = raw_positions.where(F.col("payload_kind") == "balances")
-    b = b.select(*_envelope(b), parse_json("payload_json").alias("_v"))
-    v = F.col("_v")
-    p = "$.data."
+    v = parse_json("payload_json")
+    b = b.select(*_envelope(b), v.isNotNull().alias("payload_valid"), json_object(v, "$.data", BALANCES_FIELDS).alias("_b"))
+    f = lambda name: F.col(f"_b.{name}")
     funds = _family(FUNDS)
     variable = _family(VARIABLE)
-    factor = as_double(json_decimal(v, p + "priceFactor"))
-    closing = as_double(json_decimal(v, p + "closingPrice.amount"))
+    factor = as_double(text_decimal(f("priceFactor")))
+    closing = as_double(text_decimal(f("closingPrice.amount")))
     equity_price = F.when(factor.isNull(), closing).when(factor != 0, closing / factor)
     return b.select(
         *ENVELOPE,
-        v.isNotNull().alias("payload_valid"),
-        F.when(funds, json_decimal(v, p + "quotaQuantity"))
-        .otherwise(json_decimal(v, p + "quantity"))
-        .alias("quantity"),
-        F.when(funds, as_double(json_decimal(v, p + "quotaGrossPriceValue.amount")))
+        "payload_valid",
+        text_decimal(F.when(funds, f("quotaQuantity")).otherwise(f("quantity"))).alias("quantity"),
+        F.when(funds, as_double(text_decimal(f("quotaGrossPriceValue.amount"))))
         .when(variable, equity_price)
-        .otherwise(as_double(json_decimal(v, p + "updatedUnitPrice.amount")))
+        .otherwise(as_double(text_decimal(f("updatedUnitPrice.amount"))))
         .alias("unit_price"),
-        json_decimal(v, p + "grossAmount.amount").alias("gross_amount"),
-        json_decimal(v, p + "netAmount.amount").alias("net_amount"),
-        F.when(funds, json_decimal(v, p + "incomeTaxProvision.amount"))
-        .otherwise(json_decimal(v, p + "incomeTax.amount"))
-        .alias("income_tax"),
-        F.when(funds, json_decimal(v, p + "financialTransactionTaxProvision.amount"))
-        .otherwise(json_decimal(v, p + "financialTransactionTax.amount"))
-        .alias("transaction_tax"),
-        json_text(v, p + "grossAmount.currency").alias("currency"),
-        F.when(funds | variable, json_date(v, p + "referenceDate"))
-        .otherwise(strict_date(F.substring(json_text(v, p + "referenceDateTime"), 1, 10)))
-        .alias("reference_date"),
-        json_decimal(v, p + "preFixedRate", RATE).alias("pre_fixed_rate"),
-        json_decimal(v, p + "postFixedIndexerPercentage", RATE).alias("post_fixed_indexer_percentage"),
+        text_decimal(f("grossAmount.amount")).alias("gross_amount"),
+        text_decimal(f("netAmount.amount")).alias("net_amount"),
+        text_decimal(F.when(funds, f("incomeTaxProvision.amount")).otherwise(f("incomeTax.amount"))).alias(
+            "income_tax"
+        ),
+        text_decimal(
+            F.when(funds, f("financialTransactionTaxProvision.amount")).otherwise(f("financialTransactionTax.amount"))
+        ).alias("transaction_tax"),
+        f("grossAmount.currency").alias("currency"),
+        strict_date(
+            F.when(funds | variable, f("referenceDate")).otherwise(F.substring(f("referenceDateTime"), 1, 10))
+        ).alias("reference_date"),
+        text_decimal(f("preFixedRate"), RATE).alias("pre_fixed_rate"),
+        text_decimal(f("postFixedIndexerPercentage"), RATE).alias("post_fixed_indexer_percentage"),
     )
 
 
@@ -182,15 +212,17 @@ def stage_transactions(raw_transactions: DataFrame, keep_json: bool = False) ->
     ``keep_json`` carries the verbatim JSON text along for audits.
     """
     extra = ["transaction_json"] if keep_json else []
+    v = parse_json("transaction_json")
     t = raw_transactions.select(
         *_envelope(raw_transactions),
         "payload_source",
         "page",
         "query_window",
         *extra,
-        parse_json("transaction_json").alias("_v"),
+        v.isNotNull().alias("payload_valid"),
+        json_object(v, "$", TRANSACTION_FIELDS).alias("_t"),
     )
-    v = F.col("_v")
+    f = lambda name: F.col(f"_t.{name}")
     funds = _family(FUNDS)
     variable = _family(VARIABLE)
     return t.select(
@@ -199,25 +231,26 @@ def stage_transactions(raw_transactions: DataFrame, keep_json: bool = False) ->
         "page",
         "query_window",
         *extra,
-        v.isNotNull().alias("payload_valid"),
-        json_text(v, "$.transactionId").alias("transaction_id"),
-        json_text(v, "$.type").alias("movement_type"),
-        json_text(v, "$.transactionType").alias("transaction_type"),
-        json_text(v, "$.transactionTypeAdditionalInfo").alias("transaction_type_additional_info"),
-        F.when(funds, json_date(v, "$.transactionConversionDate"))
-        .otherwise(json_date(v, "$.transactionDate"))
-        .alias("transaction_date"),
-        F.when(funds, json_decimal(v, "$.transactionQuotaQuantity"))
-        .otherwise(json_decimal(v, "$.transactionQuantity"))
-        .alias("quantity"),
-        F.when(variable, json_decimal(v, "$.transactionValue.amount"))
-        .otherwise(json_decimal(v, "$.transactionGrossValue.amount"))
-        .alias("gross_amount"),
-        F.when(~variable | F.col("product_family").isNull(), json_decimal(v, "$.transactionNetValue.amount"))
-        .alias("net_amount"),
-        F.when(variable, json_text(v, "$.transactionValue.currency"))
-        .otherwise(json_text(v, "$.transactionGrossValue.currency"))
-        .alias("currency"),
+        "payload_valid",
+        f("transactionId").alias("transaction_id"),
+        f("type").alias("movement_type"),
+        f("transactionType").alias("transaction_type"),
+        f("transactionTypeAdditionalInfo").alias("transaction_type_additional_info"),
+        strict_date(F.when(funds, f("transactionConversionDate")).otherwise(f("transactionDate"))).alias(
+            "transaction_date"
+        ),
+        text_decimal(F.when(funds, f("transactionQuotaQuantity")).otherwise(f("transactionQuantity"))).alias(
+            "quantity"
+        ),
+        text_decimal(F.when(variable, f("transactionValue.amount")).otherwise(f("transactionGrossValue.amount"))).alias(
+            "gross_amount"
+        ),
+        F.when(~variable | F.col("product_family").isNull(), text_decimal(f("transactionNetValue.amount"))).alias(
+            "net_amount"
+        ),
+        F.when(variable, f("transactionValue.currency")).otherwise(f("transactionGrossValue.currency")).alias(
+            "currency"
+        ),
     )
 
 

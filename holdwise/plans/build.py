@@ -1,10 +1,12 @@
 """The build: raw feeds to canonical lots and movements, holdings and the published tables.
 
-``Build`` wires the operators together lazily. Each property is a DataFrame
-defined once, so every consumer of, say, the de-duplicated movements shares
-one plan; nothing runs until a caller writes or collects. ``write_build``
-materializes the canonical layer and the three published tables, checking each
-published table's contract before it is written.
+``Build`` wires the operators together. Each property is a DataFrame defined
+once, so every consumer of, say, the de-duplicated movements shares one
+definition. The three stages that many others read (canonical lots, canonical
+transactions and de-duplicated movements) are written once to a fresh folder
+under the session's shared folder and read back: the JSON parsing and the
+admission windows then run once per build instead of once per consumer, and a
+lost executor recomputes from those files rather than from the raw feeds.
 """
 
 from __future__ import annotations
@@ -19,14 +21,28 @@ from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
 from holdwise.operators import staging as S
+from holdwise.sources.workspace import run_dir
 
 
 class Build:
     """Lazy DataFrames of every build stage over one pair of raw feeds."""
 
-    def __init__(self, raw_positions: DataFrame, raw_transactions: DataFrame):
+    def __init__(self, raw_positions: DataFrame, raw_transactions: DataFrame, materialize: bool = True):
         self.raw_positions = raw_positions
         self.raw_transactions = raw_transactions
+        self.materialize = materialize
+        self._root: str | None = None
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a shared stage once and read it back (cutting its lineage), when materializing."""
+        if not self.materialize:
+            return df
+        spark = df.sparkSession
+        if self._root is None:
+            self._root = run_dir(spark, "build-stages")
+        location = f"{self._root}/{name}"
+        df.write.mode("errorifexists").parquet(location)
+        return spark.read.parquet(location)
 
     # staging
     @cached_property
@@ -56,7 +72,7 @@ class Build:
 
     @cached_property
     def lots(self) -> DataFrame:
-        return L.judge_lots(self.paired)
+        return self._stage("canonical_lots", L.judge_lots(self.paired))
 
     @cached_property
     def duplicate_groups(self) -> DataFrame:
@@ -65,7 +81,7 @@ class Build:
     # movements
     @cached_property
     def canonical_transactions(self) -> DataFrame:
-        return MV.canonical_transactions(self.staged_transactions)
+        return self._stage("canonical_transactions", MV.canonical_transactions(self.staged_transactions))
 
     @cached_property
     def keyed_transactions(self) -> DataFrame:
@@ -78,7 +94,7 @@ class Build:
     @cached_property
     def movements(self) -> DataFrame:
         """De-duplicated movements with their canonical fields and the ``reissued`` flag."""
-        return MV.dedup_reissued(self.keyed_transactions, self.co_admitted_pairs)
+        return self._stage("movements", MV.dedup_reissued(self.keyed_transactions, self.co_admitted_pairs))
 
     # holdings
     @cached_property
