@@ -135,27 +135,43 @@ def accounts_per_party_histogram(raw_positions: DataFrame) -> DataFrame:
 def _lag_minutes(raw: DataFrame) -> DataFrame:
     i = wall_clock("ingested_at")
     c = wall_clock("snapshot_created_at")
-    lag = (F.unix_micros(i.cast("timestamp")) - F.unix_micros(c.cast("timestamp"))) / F.lit(60_000_000.0)
+    # difference of wall-clock values, independent of the session time zone
+    lag = F.timestamp_diff("MICROSECOND", c, i) / F.lit(60_000_000.0)
     return raw.select("institution_id", lag.alias("lag_minutes")).where(F.col("lag_minutes").isNotNull())
 
 
 PERCENTILES = (0.5, 0.95)
-# Rank accuracy of the sketch that brackets each exact percentile; the exact
-# pass sorts only the rows inside the bracket (about 6 / accuracy of the group).
+# Rank accuracy of the sketch that brackets each exact percentile in large
+# groups; the exact pass then ranks only the rows inside the bracket.
 BRACKET_ACCURACY = 20_000
+# Groups up to this many rows are ranked whole (bounded memory per task).
+SMALL_GROUP_ROWS = 200_000
 
 
 def exact_percentiles(df: DataFrame, key: str, value: str, probs=PERCENTILES) -> DataFrame:
-    """Exact continuous percentiles per key without gathering a whole group in one task.
-
-    A mergeable sketch first brackets each target rank; rows below the bracket
-    are only counted, and only the rows inside it are ranked. Linear
-    interpolation at position p x (n - 1), as ``percentile_cont``.
+    """Exact continuous percentiles per key without gathering a large group in one task.
+
+    Groups of at most ``SMALL_GROUP_ROWS`` rows use Spark's exact
+    ``percentile``. In larger groups a mergeable sketch brackets each target
+    rank (its rank error is at most n / accuracy, the bracket spans three
+    times that on each side); rows below the bracket are only counted and only
+    the rows inside it are ranked. Linear interpolation at position
+    p x (n - 1), as ``percentile_cont``. Returns (key, _p, _q).
     """
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    sized = df.join(bounded_broadcast(sizes), key)
+    small = (
+        sized.where(F.col("_n") <= SMALL_GROUP_ROWS)
+        .groupBy(key)
+        .agg(F.percentile(value, list(probs)).alias("_qs"))
+        .select(key, F.posexplode("_qs").alias("_i", "_q"))
+        .select(key, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("_p"), "_q")
+    )
+    big = sized.where(F.col("_n") > SMALL_GROUP_ROWS).drop("_n")
     margin = 3.0 / BRACKET_ACCURACY
     lows = [max(p - margin, 0.0) for p in probs]
     highs = [min(p + margin, 1.0) for p in probs]
-    stats = df.groupBy(key).agg(
+    stats = big.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, lows, BRACKET_ACCURACY).alias("_lo"),
         F.percentile_approx(value, highs, BRACKET_ACCURACY).alias("_hi"),
@@ -168,7 +184,6 @@ def exact_percentiles(df: DataFrame, key: str, value: str, probs=PERCENTILES) ->
         "_hi",
     ).select(
         key,
-        "_n",
         "_p",
         F.element_at("_lo", F.col("_i") + 1).alias("_lo"),
         F.element_at("_hi", F.col("_i") + 1).alias("_hi"),
@@ -176,24 +191,20 @@ def exact_percentiles(df: DataFrame, key: str, value: str, probs=PERCENTILES) ->
     )
     t = bounded_broadcast(targets)
     v = F.col(value)
-    joined = df.join(t, key)
+    joined = big.join(t, key)
     below = joined.groupBy(key, "_p").agg(F.count_if(v < F.col("_lo")).alias("_below"))
-    inside = joined.where((v >= F.col("_lo")) & (v <= F.col("_hi"))).select(key, "_p", v.alias("_v"))
+    inside = joined.where((v >= F.col("_lo")) & (v <= F.col("_hi"))).select(key, "_p", "_pos", v.alias("_v"))
     w = Window.partitionBy(key, "_p").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [key, "_p"])
-    ranked = ranked.join(t.select(key, "_p", "_pos"), [key, "_p"]).withColumn(
+    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [key, "_p"]).withColumn(
         "_k", F.col("_r") + F.col("_below")
     )
-    picked = ranked.where(
-        (F.col("_k") == F.floor("_pos")) | (F.col("_k") == F.floor("_pos") + 1)
-    )
-    lo_v = F.max(F.when(F.col("_k") == F.floor("_pos"), F.col("_v")))
-    hi_v = F.max(F.when(F.col("_k") == F.floor("_pos") + 1, F.col("_v")))
-    frac = F.first(F.col("_pos") - F.floor("_pos"))
-    res = picked.groupBy(key, "_p").agg(
-        (lo_v + F.coalesce(frac * (hi_v - lo_v), F.lit(0.0))).alias("_q")
-    )
-    return res
+    base = F.floor("_pos")
+    picked = ranked.where((F.col("_k") == base) | (F.col("_k") == base + 1))
+    lo_v = F.max(F.when(F.col("_k") == base, F.col("_v")))
+    hi_v = F.max(F.when(F.col("_k") == base + 1, F.col("_v")))
+    frac = F.first(F.col("_pos") - base)
+    large = picked.groupBy(key, "_p").agg((lo_v + F.coalesce(frac * (hi_v - lo_v), F.lit(0.0))).alias("_q"))
+    return small.unionByName(large)
 
 
 def ingest_lag_percentiles(raw_positions: DataFrame) -> DataFrame:
