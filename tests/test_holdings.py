@@ -1,6 +1,5 @@
 """Replay, holding flags, maturity and resolved quantity on small made-up holdings."""
 
-from pyspark.sql import functions as F
 
 from holdwise.operators.holdings import resolve_quantity
 from holdwise.plans.build import Build
