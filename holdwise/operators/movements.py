@@ -76,33 +76,45 @@ def attach_holding_key(txns: DataFrame, lots: DataFrame) -> DataFrame:
     ).drop("id_natural_key")
 
 
-def co_admitted_pairs(lots: DataFrame) -> DataFrame:
-    """Id pairs admitted together in one sync, account and key with different gross.
+ADMISSION_GROUP = ["product_family", "snapshot_id", "account_id", "natural_key"]
 
-    Such a pair is two real lots of one holding, not a record and its copy.
-    The self-join is an equi-join on the (family, sync, account, key) group;
-    only groups whose admitted members show more than one gross value (NULL
-    counting as a value) take part.
+
+def _distinct_values(c: str) -> Column:
+    """Distinct values of ``c`` in a group, NULL counting as a value of its own."""
+    return F.count_distinct(c) + F.when(F.count_if(F.col(c).isNull()) > 0, 1).otherwise(0)
+
+
+def varied_admitted_members(lots: DataFrame) -> DataFrame:
+    """Admitted keyed lots in groups (family, sync, account, key) whose members show more than one gross.
+
+    Only these lots can make two ids co-admitted real lots; every other group
+    is dropped before any join.
     """
     admitted = lots.where((F.col("admission") == "admit") & F.col("natural_key").isNotNull()).select(
-        "product_family", "snapshot_id", "account_id", "natural_key", "investment_id", "gross_amount"
+        *ADMISSION_GROUP, "investment_id", "gross_amount"
     )
-    group = ["product_family", "snapshot_id", "account_id", "natural_key"]
-    g = F.col("gross_amount")
     varied = (
-        admitted.groupBy(*group)
-        .agg(
-            F.count_distinct(g).alias("_n_values"),
-            F.count(F.when(g.isNull(), 1)).alias("_n_null"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-        .where((F.col("_n") > 1) & ((F.col("_n_values") + F.when(F.col("_n_null") > 0, 1).otherwise(0)) > 1))
-        .select(*group)
+        admitted.groupBy(*ADMISSION_GROUP)
+        .agg(_distinct_values("gross_amount").alias("_n_values"))
+        .where(F.col("_n_values") > 1)
+        .select(*ADMISSION_GROUP)
     )
-    members = admitted.join(varied, group, "left_semi")
+    return admitted.join(varied, ADMISSION_GROUP, "left_semi")
+
+
+def co_admitted_pairs(lots: DataFrame) -> DataFrame:
+    """Id pairs admitted together in one sync, account and key with different gross.
+
+    Such a pair is two real lots of one holding, not a record and its copy.
+    The output is pairs by definition: an equi self-join within each varied
+    (family, sync, account, key) group, with ``a < b`` and a null-safe gross
+    difference as residuals. The build itself never materializes pairs (see
+    :func:`protected_events`).
+    """
+    members = varied_admitted_members(lots)
     a = members.alias("a")
     b = members.alias("b")
-    cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in group] + [
+    cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ADMISSION_GROUP] + [
         F.col("a.investment_id") < F.col("b.investment_id"),
         ~F.col("a.gross_amount").eqNullSafe(F.col("b.gross_amount")),
     ]
@@ -117,6 +129,25 @@ def co_admitted_pairs(lots: DataFrame) -> DataFrame:
     )
 
 
+def protected_events(carriers: DataFrame, lots: DataFrame) -> DataFrame:
+    """Events two of whose carrier ids were co-admitted with different gross in some sync.
+
+    Equivalent to "some co-admitted pair has both ids among the carriers",
+    without forming pairs: join each carrier to its admitted lots in varied
+    groups and keep the events whose carriers in one group show two or more
+    gross values.
+    """
+    members = varied_admitted_members(lots)
+    j = carriers.join(members, ["product_family", "investment_id"])
+    return (
+        j.groupBy("_event", *ADMISSION_GROUP)
+        .agg(_distinct_values("gross_amount").alias("_n_values"))
+        .where(F.col("_n_values") > 1)
+        .select("_event")
+        .distinct()
+    )
+
+
 EVENT_FIELDS = [
     "product_family",
     "account_id",
@@ -136,14 +167,15 @@ def event_key() -> Column:
     return F.struct(*[F.col(c) for c in EVENT_FIELDS])
 
 
-def dedup_reissued(keyed_txns: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Collapse an event re-issued under several ids of one holding, unless a co-admitted pair protects it.
+def dedup_reissued(keyed_txns: DataFrame, lots: DataFrame) -> DataFrame:
+    """Collapse an event re-issued under several ids of one holding, unless two of its ids are real lots.
 
-    An event spanning more than one id, with no co-admitted pair having both
-    ids among its carriers, keeps only the rows of the id whose row is least
-    by (ingested_at, investment_id); survivors get ``reissued`` true. Copies
-    under one id always stay. Grouping uses the event struct, so NULL fields
-    compare equal.
+    An event spanning more than one id, with no two carriers co-admitted with
+    different gross in one sync, keeps only the rows of the id whose row is
+    least by (ingested_at, investment_id); survivors get ``reissued`` true.
+    Copies under one id always stay. Grouping uses the event struct, so NULL
+    fields compare equal; an event's rows share its account and holding, so
+    the groups are small.
     """
     ev = keyed_txns.withColumn("_event", event_key())
     carriers = ev.select("_event", "product_family", "investment_id").distinct()
@@ -151,29 +183,7 @@ def dedup_reissued(keyed_txns: DataFrame, pairs: DataFrame) -> DataFrame:
         F.count_distinct("investment_id").alias("_n_ids"),
         F.min(F.struct("ingested_at", "investment_id"))["investment_id"].alias("_keep_id"),
     )
-    p = pairs.select(
-        F.col("product_family").alias("_pf"), F.col("id_a"), F.col("id_b")
-    )
-    first = carriers.join(
-        p, (carriers["product_family"] == p["_pf"]) & (carriers["investment_id"] == p["id_a"])
-    ).select("_event", "_pf", "id_b")
-    c2 = carriers.select(
-        F.col("_event").alias("_event2"),
-        F.col("product_family").alias("_pf2"),
-        F.col("investment_id").alias("_id2"),
-    )
-    protected = (
-        first.join(
-            c2,
-            (first["_event"] == c2["_event2"])
-            & (first["_pf"] == c2["_pf2"])
-            & (first["id_b"] == c2["_id2"]),
-            "left_semi",
-        )
-        .select("_event")
-        .distinct()
-        .withColumn("_protected", F.lit(True))
-    )
+    protected = protected_events(carriers, lots).withColumn("_protected", F.lit(True))
     decided = stats.join(protected, "_event", "left").select(
         "_event",
         "_keep_id",

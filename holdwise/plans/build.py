@@ -32,6 +32,7 @@ class Build:
         self.raw_transactions = raw_transactions
         self.materialize = materialize
         self._root: str | None = None
+        self.stage_locations: dict[str, str] = {}
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a shared stage once and read it back (cutting its lineage), when materializing."""
@@ -42,6 +43,7 @@ class Build:
             self._root = run_dir(spark, "build-stages")
         location = f"{self._root}/{name}"
         df.write.mode("errorifexists").parquet(location)
+        self.stage_locations[name] = location
         return spark.read.parquet(location)
 
     # staging
@@ -94,7 +96,7 @@ class Build:
     @cached_property
     def movements(self) -> DataFrame:
         """De-duplicated movements with their canonical fields and the ``reissued`` flag."""
-        return self._stage("movements", MV.dedup_reissued(self.keyed_transactions, self.co_admitted_pairs))
+        return self._stage("movements", MV.dedup_reissued(self.keyed_transactions, self.lots))
 
     # holdings
     @cached_property

@@ -125,31 +125,28 @@ def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
     """Materialize the canonical layer and the published tables; returns what was written.
 
-    Staging and canonical rule results are recorded as audit tables. Each
+    Staging and canonical rule results are recorded in an audit table. Each
     published table is checked against its contract on the written version
     and switched live only when every error rule passes; otherwise it is
     reported as refused and the previous version stays live.
     """
     spark = b.raw_positions.sparkSession
-    root = run_dir(spark, "build")
-    written = {}
-
-    def materialize(name: str, df: DataFrame) -> DataFrame:
-        loc = write_version(df, f"{root}/{name}")
-        written[name] = loc
-        return read_version(spark, loc)
-
-    lots = materialize("canonical_lots", b.lots)
-    txns = materialize("canonical_transactions", b.canonical_transactions)
-    keyed = MV.attach_holding_key(txns, lots)
-    movements = materialize("movements", MV.dedup_reissued(keyed, MV.co_admitted_pairs(lots)))
+    # The shared stages are written once by the build itself and read back.
+    lots = b.lots
+    movements = b.movements
+    written = dict(b.stage_locations)
     holding_rows = H.build_holdings(lots, movements)
     candidates = {
         "fct_holdings": M.fct_holdings(holding_rows),
         "dim_holding": M.dim_holding(lots),
         "fct_movements": M.fct_movements(movements),
     }
-    checks = [Q.run_checks(lots, Q.canonical_lot_rules(), "canonical_lots")]
+    checks = [
+        Q.run_checks(b.staged_detail, Q.detail_rules(), "stg_detail"),
+        Q.run_checks(b.staged_balances, Q.balances_rules(), "stg_balances"),
+        Q.run_checks(b.staged_transactions, Q.transaction_rules(), "stg_transactions"),
+        Q.run_checks(lots, Q.canonical_lot_rules(), "canonical_lots"),
+    ]
     summary = []
     for name, df in candidates.items():
         loc = new_version_dir(spark, f"{schema}/{name}")

@@ -96,7 +96,7 @@ def refresh_touched_holdings(
 
     series_lots = lots.join(touched, SERIES, "left_semi")
     series_moves = keyed_new.join(touched, SERIES, "left_semi")
-    survivors = MV.dedup_reissued(series_moves, MV.co_admitted_pairs(lots))
+    survivors = MV.dedup_reissued(series_moves, lots)
     rebuilt = M.fct_holdings(H.build_holdings(series_lots, survivors))
     fct = old_fct.join(touched, SERIES, "left_anti").unionByName(rebuilt)
     fct_loc = write_version(fct, new_version_dir(spark, "state/fct_holdings"))
