@@ -49,16 +49,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def feed_overview(raw_positions: DataFrame, raw_transactions: DataFrame) -> DataFrame:
-    """Per feed: rows, sync and arrival ranges, distinct customers, connections, accounts, syncs, rows per sync."""
+    """Per feed: rows, sync and arrival ranges, distinct customers, connections, accounts, syncs, rows per sync.
+
+    The largest sync comes from a per-sync count; it is merged with the other
+    figures by a union and a second aggregate, so no join is needed.
+    """
     parts = []
     for feed, raw in (("positions", raw_positions), ("transactions", raw_transactions)):
-        per_sync = raw.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n"))
-        sync_stats = per_sync.agg(
-            F.lit(feed).alias("feed"),
-            F.max("n").alias("rows_per_snapshot_max"),
-        )
         main = raw.agg(
-            F.lit(feed).alias("feed"),
             F.count(F.lit(1)).alias("n_rows"),
             F.min(wall_clock("snapshot_created_at")).alias("first_sync"),
             F.max(wall_clock("snapshot_created_at")).alias("last_sync"),
@@ -68,10 +66,19 @@ def feed_overview(raw_positions: DataFrame, raw_transactions: DataFrame) -> Data
             F.count_distinct("connection_id").alias("n_connections"),
             F.count_distinct("account_id").alias("n_accounts"),
             F.count_distinct("snapshot_id").alias("n_snapshots"),
+            F.lit(None).cast("bigint").alias("rows_per_snapshot_max"),
+        )
+        per_sync = (
+            raw.groupBy("snapshot_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.max("n").alias("rows_per_snapshot_max"))
+        )
+        merged = main.unionByName(per_sync, allowMissingColumns=True).agg(
+            *[F.max(c).alias(c) for c in main.columns]
         )
         parts.append(
-            main.join(sync_stats, "feed").select(
-                "feed",
+            merged.select(
+                F.lit(feed).alias("feed"),
                 "n_rows",
                 "first_sync",
                 "last_sync",
@@ -108,28 +115,42 @@ def institution_profile(raw_positions: DataFrame) -> DataFrame:
     )
 
 
+def dependency_violations(df: DataFrame, lhs: str, rhs: str) -> DataFrame:
+    """Values of ``lhs`` seen with more than one non-NULL ``rhs``: one row per (lhs, rhs) pair with its row count.
+
+    ``n_values`` is the number of distinct ``rhs`` values of the ``lhs`` value;
+    values are compared exactly.
+    """
+    pairs = df.where(F.col(rhs).isNotNull()).groupBy(lhs, rhs).agg(F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy(lhs)
+    return (
+        pairs.withColumn("n_values", F.count(F.lit(1)).over(w))
+        .where(F.col("n_values") > 1)
+        .select(lhs, rhs, "n_rows", "n_values")
+    )
+
+
 def institution_name_conflicts(raw_positions: DataFrame, raw_transactions: DataFrame) -> DataFrame:
     """Institution ids seen with more than one exact name, one row per (id, name) with its row count."""
     both = raw_positions.select("institution_id", "institution_name").unionByName(
         raw_transactions.select("institution_id", "institution_name")
     )
-    pairs = (
-        both.where(F.col("institution_name").isNotNull())
-        .groupBy("institution_id", "institution_name")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    w = Window.partitionBy("institution_id")
-    return (
-        pairs.withColumn("n_names", F.count(F.lit(1)).over(w))
-        .where(F.col("n_names") > 1)
-        .select("institution_id", "institution_name", "n_rows", "n_names")
+    return dependency_violations(both, "institution_id", "institution_name").withColumnRenamed(
+        "n_values", "n_names"
     )
 
 
+def fanout_histogram(df: DataFrame, parent: str, child: str) -> DataFrame:
+    """How many ``parent`` values have exactly n distinct ``child`` values."""
+    per_parent = df.groupBy(parent).agg(F.count_distinct(child).alias(f"n_{child}s"))
+    return per_parent.groupBy(f"n_{child}s").agg(F.count(F.lit(1)).alias(f"n_{parent}s"))
+
+
 def accounts_per_party_histogram(raw_positions: DataFrame) -> DataFrame:
     """How many customers have exactly n accounts."""
-    per_party = raw_positions.groupBy("party_id").agg(F.count_distinct("account_id").alias("n_accounts"))
-    return per_party.groupBy("n_accounts").agg(F.count(F.lit(1)).alias("n_parties"))
+    return fanout_histogram(raw_positions, "party_id", "account_id").select(
+        F.col("n_account_ids").alias("n_accounts"), F.col("n_party_ids").alias("n_parties")
+    )
 
 
 def _lag_minutes(raw: DataFrame) -> DataFrame:

@@ -236,6 +236,16 @@ def transaction_rules() -> list[Rule]:
     return rules
 
 
+def filter_by_flag(df: DataFrame, pattern: str, flags: str = "flags") -> DataFrame:
+    """Rows with at least one flag matching a SQL LIKE ``pattern`` (case-sensitive), and those flags as ``matched``.
+
+    A pattern without wildcards selects one exact flag; ``%:missing`` selects
+    the whole class of missing-value flags. Flags keep their stored order.
+    """
+    matched = F.filter(flags, lambda f: f.like(pattern))
+    return df.withColumn("matched", matched).where(F.size("matched") > 0)
+
+
 def grain_duplicates(df: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Grain values that occur more than once, with their count (an error-level rule)."""
     return df.groupBy(*grain).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)

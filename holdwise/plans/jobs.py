@@ -15,6 +15,7 @@ from holdwise.operators import holdings as H
 from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
+from holdwise.operators import quality as Q
 from holdwise.operators import staging as S
 from holdwise.plans.build import Build
 from holdwise.sources import feeds
@@ -313,10 +314,8 @@ MISSING_PATTERN = "%:missing"
 def filter_by_flag(spark: SparkSession, base_dir: str, pattern: str = MISSING_PATTERN) -> DataFrame:
     """Holding rows with a flag matching a SQL LIKE pattern, and the matching flags."""
     rows = build_from(spark, base_dir).holding_rows
-    matched = F.filter("flags", lambda f: f.like(pattern))
-    return (
-        rows.select("snapshot_id", "account_id", "product_family", "holding_key", matched.alias("matched"))
-        .where(F.size("matched") > 0)
+    return Q.filter_by_flag(rows, pattern).select(
+        "snapshot_id", "account_id", "product_family", "holding_key", "matched"
     )
 
 
