@@ -21,6 +21,7 @@ from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
 from holdwise.operators import staging as S
+from holdwise.sources.feeds import spread_small_scan
 from holdwise.sources.workspace import run_dir
 
 
@@ -47,17 +48,21 @@ class Build:
         return spark.read.parquet(location)
 
     # staging
+    @cached_property
+    def _positions_for_parsing(self) -> DataFrame:
+        return spread_small_scan(self.raw_positions)
+
     @cached_property
     def staged_detail(self) -> DataFrame:
-        return S.stage_detail(self.raw_positions)
+        return S.stage_detail(self._positions_for_parsing)
 
     @cached_property
     def staged_balances(self) -> DataFrame:
-        return S.stage_balances(self.raw_positions)
+        return S.stage_balances(self._positions_for_parsing)
 
     @cached_property
     def staged_transactions(self) -> DataFrame:
-        return S.stage_transactions(self.raw_transactions)
+        return S.stage_transactions(spread_small_scan(self.raw_transactions))
 
     # lots
     @cached_property
