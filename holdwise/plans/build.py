@@ -28,10 +28,18 @@ from holdwise.sources.workspace import run_dir
 class Build:
     """Lazy DataFrames of every build stage over one pair of raw feeds."""
 
-    def __init__(self, raw_positions: DataFrame, raw_transactions: DataFrame, materialize: bool = True):
+    def __init__(
+        self,
+        raw_positions: DataFrame,
+        raw_transactions: DataFrame,
+        materialize: bool = True,
+        materialize_staging: bool = False,
+    ):
+        """``materialize_staging`` also writes the three staged tables, for runs that read them more than once."""
         self.raw_positions = raw_positions
         self.raw_transactions = raw_transactions
         self.materialize = materialize
+        self.materialize_staging = materialize and materialize_staging
         self._root: str | None = None
         self.stage_locations: dict[str, str] = {}
 
@@ -47,6 +55,9 @@ class Build:
         self.stage_locations[name] = location
         return spark.read.parquet(location)
 
+    def _staging(self, name: str, df: DataFrame) -> DataFrame:
+        return self._stage(name, df) if self.materialize_staging else df
+
     # staging
     @cached_property
     def _positions_for_parsing(self) -> DataFrame:
@@ -54,15 +65,15 @@ class Build:
 
     @cached_property
     def staged_detail(self) -> DataFrame:
-        return S.stage_detail(self._positions_for_parsing)
+        return self._staging("staged_detail", S.stage_detail(self._positions_for_parsing))
 
     @cached_property
     def staged_balances(self) -> DataFrame:
-        return S.stage_balances(self._positions_for_parsing)
+        return self._staging("staged_balances", S.stage_balances(self._positions_for_parsing))
 
     @cached_property
     def staged_transactions(self) -> DataFrame:
-        return S.stage_transactions(spread_small_scan(self.raw_transactions))
+        return self._staging("staged_transactions", S.stage_transactions(spread_small_scan(self.raw_transactions)))
 
     # lots
     @cached_property

@@ -174,8 +174,15 @@ def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
 
 
 def full_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole build from both raw feeds to the three published tables."""
-    return write_build(jobs.build_from(spark, base_dir))
+    """The whole build from both raw feeds to the three published tables.
+
+    The staged tables are written too, since both the staging rules and the
+    canonical layer read them: each payload is then parsed once per build.
+    """
+    b = Build(
+        feeds.raw_positions(spark, base_dir), feeds.raw_transactions(spark, base_dir), materialize_staging=True
+    )
+    return write_build(b)
 
 
 # ---------------------------------------------------------------- incremental canonical transactions
