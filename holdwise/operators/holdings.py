@@ -30,9 +30,14 @@ def sum_lots(lots: DataFrame) -> DataFrame:
     q = as_double("quantity")
     p = F.col("unit_price")
     both = q.isNotNull() & p.isNotNull()
-    weighted = F.try_divide(
-        F.sum(F.when(both, q * p)), F.sum(F.when(both, q))
-    )
+    # Each lot's product is a double, as specified; the sums are exact decimals,
+    # so the result does not depend on the order in which rows are combined.
+    # The final division is in doubles (a decimal division would cut the scale).
+    exact = "decimal(38,12)"
+    sum_qp = F.sum(F.when(both, (q * p).cast(exact))).cast("double")
+    sum_q = F.sum(F.when(both, F.col("quantity").cast(exact))).cast("double")
+    weighted = F.when(sum_q != 0, sum_qp / sum_q)
+    mean_price = F.sum(p.cast(exact)).cast("double") / F.count(p)
     return admitted.groupBy(*HOLDING_ROW).agg(
         F.sum("quantity").cast(MEASURE).alias("quantity"),
         F.sum("gross_amount").cast(MEASURE).alias("gross_amount"),
@@ -42,9 +47,7 @@ def sum_lots(lots: DataFrame) -> DataFrame:
         F.max("due_date").alias("due_date"),
         F.bool_or(F.coalesce(F.col("gross_amount"), F.lit(0)) == 0).alias("has_zero_lot"),
         F.flatten(F.collect_list("lot_flags")).alias("lot_flags"),
-        F.coalesce(
-            F.when(F.sum(F.when(both, q)) != 0, weighted), F.avg(p)
-        ).alias("unit_price"),
+        F.coalesce(weighted, mean_price).alias("unit_price"),
         F.min("reference_date").alias("reference_date"),
         F.min("snapshot_created_at").alias("snapshot_created_at"),
         F.min("party_id").alias("party_id"),

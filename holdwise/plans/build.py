@@ -78,11 +78,11 @@ class Build:
     # lots
     @cached_property
     def latest_detail(self) -> DataFrame:
-        return L.latest_detail(L.by_sync(self.staged_detail))
+        return L.latest_detail(self.staged_detail)
 
     @cached_property
     def latest_balances(self) -> DataFrame:
-        return L.latest_balances(L.by_sync(self.staged_balances))
+        return L.latest_balances(self.staged_balances)
 
     @cached_property
     def paired(self) -> DataFrame:

@@ -53,8 +53,8 @@ def build_state(raw_positions: DataFrame, raw_transactions: DataFrame) -> BuildS
 
 
 def _judge_syncs(raw_positions: DataFrame) -> DataFrame:
-    detail = L.by_sync(stage_detail(raw_positions))
-    balances = L.by_sync(stage_balances(raw_positions))
+    detail = stage_detail(raw_positions)
+    balances = stage_balances(raw_positions)
     return L.judge_lots(L.pair_payloads(L.latest_detail(detail), L.latest_balances(balances)))
 
 
