@@ -88,18 +88,30 @@ def grain_uniqueness_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def redelivery_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One warn row per superseded copy of a lot payload delivered more than once for one sync."""
-    raw = feeds.raw_positions(spark, base_dir).select(
-        "payload_kind", "snapshot_id", "investment_id", wall_clock("ingested_at").alias("ingested_at")
-    )
-    w = Window.partitionBy("payload_kind", "snapshot_id", "investment_id")
-    ranked = raw.withColumns(
-        {
-            "newest_ingested_at": F.max("ingested_at").over(w),
-            "_rank": F.row_number().over(w.orderBy(F.col("ingested_at").desc())),
-        }
+    """One warn row per superseded copy of a lot payload delivered more than once for one sync.
+
+    Copies are first counted per (key, arrival), which combines identical
+    copies map-side; only the distinct arrivals of a key are then ranked, and
+    each superseded copy is re-emitted from its count (all copies of older
+    arrivals, all but one of the newest). No task holds every copy of a key.
+    """
+    key = ["payload_kind", "snapshot_id", "investment_id"]
+    raw = feeds.raw_positions(spark, base_dir).select(*key, wall_clock("ingested_at").alias("ingested_at"))
+    per_arrival = raw.groupBy(*key, "ingested_at").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*key)
+    ranked = per_arrival.withColumn("newest_ingested_at", F.max("ingested_at").over(w))
+    superseded = F.when(
+        F.col("ingested_at").eqNullSafe(F.col("newest_ingested_at")), F.col("_n") - 1
+    ).otherwise(F.col("_n"))
+    return (
+        ranked.withColumn("_copies", superseded.cast("int"))
+        .where(F.col("_copies") > 0)
+        .select(
+            *key,
+            F.explode(F.array_repeat(F.col("ingested_at"), F.col("_copies"))).alias("ingested_at"),
+            "newest_ingested_at",
+        )
     )
-    return ranked.where(F.col("_rank") > 1).drop("_rank")
 
 
 def format_check(spark: SparkSession, base_dir: str) -> DataFrame:
