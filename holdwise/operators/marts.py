@@ -68,6 +68,37 @@ FCT_MOVEMENTS = _schema(
 )
 
 
+# Column descriptions attached to the published tables in the catalog.
+COLUMN_COMMENTS = {
+    "fct_holdings": {
+        "reference_date": "provider valuation date (least over the lots of the holding)",
+        "snapshot_created_at": "start of the sync that delivered these figures",
+        "holding_key": "natural key of the security, else the investment id",
+        "unit_price": "quantity-weighted unit price of the admitted lots",
+        "quantity": "resolved quantity: replayed, implied by gross and price, or reported",
+        "gross_amount": "resolved quantity times unit price",
+        "quantity_derived": "quantity replayed from de-duplicated movements over all time",
+        "quantity_reported": "sum of the quantities the provider reported",
+        "gross_amount_reported": "sum of the gross amounts the provider reported",
+        "net_amount_reported": "sum of the net amounts the provider reported",
+        "investment_ids": "admitted lot ids of the holding, sorted",
+        "data_quality_flags": "subject:verdict flags, sorted and distinct; empty when clean",
+    },
+    "dim_holding": {
+        "holding_key": "natural key of the security, else the investment id",
+        "holding_name": "display name chosen per product family",
+        "indexer": "latest indexer, with IPC-A written as IPCA",
+        "purchase_date": "latest purchase date over all accounts; placeholders removed",
+    },
+    "fct_movements": {
+        "holding_key": "greatest natural key the investment id of the movement ever had, else the id",
+        "quantity": "units moved (quota quantity for funds)",
+        "gross_amount": "gross value of the movement",
+        "data_quality_flags": "transaction_date:missing, transaction_id:reissued",
+    },
+}
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project to exactly the declared columns and types, in order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

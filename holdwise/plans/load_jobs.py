@@ -22,7 +22,7 @@ from holdwise.plans import jobs
 from holdwise.plans.build import Build
 from holdwise.plans.quality_jobs import CONTRACTS
 from holdwise.sources import feeds, sinks
-from holdwise.sources.workspace import new_version_dir, publish, read_version, run_dir, write_version
+from holdwise.sources.workspace import comment_columns, new_version_dir, publish, read_version, run_dir, write_version
 
 BUILD_SCHEMA = "holdwise"
 FRESHNESS_NOW = "2026-07-09 00:00:00"
@@ -162,6 +162,7 @@ def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
                 spark.catalog.refreshTable(table)
             else:
                 spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{loc}'")
+            comment_columns(spark, table, M.COLUMN_COMMENTS.get(name, {}))
         summary.append((name, written_df.count(), "published" if ok else "refused", loc))
     for name, loc in written.items():
         summary.append((name, read_version(spark, loc).count(), "materialized", loc))

@@ -78,6 +78,13 @@ def publish(df: DataFrame, table: str, location: str | None = None, comment: str
     return spark.table(table)
 
 
+def comment_columns(spark: SparkSession, table: str, comments: dict[str, str]) -> None:
+    """Attach descriptions to a catalog table's columns."""
+    for column, text in comments.items():
+        safe = text.replace("'", "")
+        spark.sql(f"ALTER TABLE {table} ALTER COLUMN {column} COMMENT '{safe}'")
+
+
 def read_version(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
