@@ -31,3 +31,30 @@ def test_freshness_grades_and_truncation(spark):
     assert out["p"].age_minutes == 59 and out["p"].status == "ok"
     assert out["t"].age_minutes == 360 and out["t"].status == "error"
     assert out["e"].age_minutes is None and out["e"].status == "error"
+
+
+def test_dependency_violations_and_fanout(spark):
+    # made-up ids and names; "B " differs from "B" by a trailing space
+    df = spark.createDataFrame(
+        [("i1", "A"), ("i1", "A"), ("i2", "B"), ("i2", "B "), ("i3", None), ("i3", "C")],
+        "institution_id string, institution_name string",
+    )
+    got = {(r.institution_id, r.institution_name): (r.n_rows, r.n_values) for r in A.dependency_violations(df, "institution_id", "institution_name").collect()}
+    assert got == {("i2", "B"): (1, 2), ("i2", "B "): (1, 2)}
+    parties = spark.createDataFrame([("p1", "a1"), ("p1", "a2"), ("p1", "a2"), ("p2", "a3")], "party_id string, account_id string")
+    hist = {r.n_account_ids: r.n_party_ids for r in A.fanout_histogram(parties, "party_id", "account_id").collect()}
+    assert hist == {2: 1, 1: 1}
+
+
+def test_filter_by_flag_pattern_and_exact(spark):
+    from holdwise.operators.quality import filter_by_flag
+
+    rows = spark.createDataFrame(
+        [("h1", ["isin_code:missing", "movements:incomplete"]), ("h2", ["holding:matured"]), ("h3", [])],
+        "holding_key string, flags array<string>",
+    )
+    by_class = {r.holding_key: r.matched for r in filter_by_flag(rows, "%:missing").collect()}
+    assert by_class == {"h1": ["isin_code:missing"]}
+    exact = {r.holding_key: r.matched for r in filter_by_flag(rows, "holding:matured").collect()}
+    assert exact == {"h2": ["holding:matured"]}
+    assert filter_by_flag(rows, "holding_matured").count() == 1  # '_' matches any one character
