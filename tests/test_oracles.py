@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from holdwise.operators import audits_sql as SQL
+from holdwise.sources import sinks_sql
 from holdwise.plans import audit_jobs, load_jobs, quality_jobs
 
 CASES = {
@@ -20,6 +21,9 @@ CASES = {
     "ingest_lag_percentiles": (SQL.INGEST_LAG_PERCENTILES_SQL, audit_jobs.ingest_lag_percentiles),
     "source_freshness": (SQL.SOURCE_FRESHNESS_SQL, load_jobs.source_freshness),
     "party_requests_resolved": (SQL.PARTY_REQUESTS_RESOLVED_SQL, audit_jobs.party_requests_resolved),
+    "raw_feed_load": (sinks_sql.RAW_FEED_LOAD_SQL, load_jobs.raw_feed_load),
+    "compact_clustered_feed": (sinks_sql.COMPACT_CLUSTERED_FEED_SQL, load_jobs.compact_clustered_feed),
+    "erase_parties": (sinks_sql.ERASE_PARTIES_SQL, load_jobs.erase_parties),
 }
 
 
