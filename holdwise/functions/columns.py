@@ -56,13 +56,6 @@ def text_decimal(c: str | Column, dtype: str = MONEY) -> Column:
     return col(c).try_cast(dtype)
 
 
-def json_decimal(v: Column, path: str, dtype: str = MONEY) -> Column:
-    """Number or numeric string at ``path`` as a decimal; anything else is NULL."""
-    return json_text(v, path).try_cast(dtype)
-
-
-def json_double(v: Column, path: str) -> Column:
-    return json_text(v, path).try_cast("double")
 
 
 def strict_date(text: Column) -> Column:
@@ -70,9 +63,6 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
-def json_date(v: Column, path: str) -> Column:
-    return strict_date(json_text(v, path))
-
 
 def wall_clock(c: str | Column) -> Column:
     """Timestamp text read as wall clock (no zone); NULL when it does not parse."""

@@ -139,7 +139,6 @@ def stage_detail(raw_positions: DataFrame) -> DataFrame:
     )
 
 
-DETAIL_CONTRACT_COLUMNS = ENVELOPE[:6] + ["product_family", "snapshot_created_at", "ingested_at"]
 
 
 def stage_balances(raw_positions: DataFrame) -> DataFrame:

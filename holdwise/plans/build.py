@@ -14,7 +14,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdwise.operators import holdings as H
 from holdwise.operators import lots as L
@@ -138,7 +137,3 @@ class Build:
             "dim_holding": self.dim_holding,
             "fct_movements": self.fct_movements,
         }
-
-
-def holding_key_view(lots: DataFrame) -> DataFrame:
-    return lots.withColumn("holding_key", F.coalesce("natural_key", "investment_id"))

@@ -9,7 +9,6 @@ are left for readers still holding them.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,17 +86,3 @@ def comment_columns(spark: SparkSession, table: str, comments: dict[str, str]) -
 
 def read_version(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
-
-
-def local_path(location: str) -> str | None:
-    """The local filesystem path of a ``file:`` or plain location, else None."""
-    if location.startswith("file:"):
-        return location[len("file:"):]
-    if "://" in location:
-        return None
-    return location
-
-
-def exists(location: str) -> bool:
-    p = local_path(location)
-    return p is not None and os.path.exists(p)
