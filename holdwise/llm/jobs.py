@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdwise.llm import near_duplicates, quality_model, repetition_rules
+from holdwise.llm import near_duplicates, packing, personal_data, quality_model, repetition_rules, secret_ledger
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,3 +26,19 @@ def repetition_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(table(spark, base_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens, packed into training sequences; tokenizers lie in ``TOKENIZER_DIR`` by default."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, base_dir, "documents"), tokenizer)
+
+
+def secret_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and where they stand."""
+    return secret_ledger.secret_digest(table(spark, base_dir, "documents"))
+
+
+def personal_data_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    return personal_data.personal_data_digest(table(spark, base_dir, "documents"))
