@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdwise.llm import near_duplicates, packing, personal_data, quality_model, repetition_rules, secret_ledger
+from holdwise.llm import decontamination, near_duplicates, packing, personal_data, quality_model, repetition_rules, secret_ledger, toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,13 @@ def secret_digest(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, and where it stands."""
     return personal_data.personal_data_digest(table(spark, base_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a lexicon and model fitted on the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row for each pair."""
+    return decontamination.benchmark_matches(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
