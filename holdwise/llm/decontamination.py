@@ -59,7 +59,9 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         for part in text_slices(batches):
             codes, bounds = word_codes(part.column("text"))
             rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            totals[:-1] += np.bincount(np.unique(rows << CODE_BITS | _short(codes)) & ((1 << CODE_BITS) - 1), minlength=1 << CODE_BITS)
+            pairs = np.sort(rows << CODE_BITS | _short(codes))
+            once = pairs[np.diff(pairs, prepend=-1) > 0] & ((1 << CODE_BITS) - 1)
+            totals[:-1] += np.bincount(once, minlength=1 << CODE_BITS)
             n_docs += part.num_rows
         totals[-1] = n_docs
         used = np.flatnonzero(totals)
@@ -99,7 +101,7 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, dimensions: int, powe
                     total[own] += np.outer(vector, vector @ basis[own])
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-        parts = passages.mapInArrow(multiply, "total binary").toLocalIterator()
+        parts = passages.mapInArrow(multiply, "total binary").collect()
         return sum((np.frombuffer(row["total"]).reshape(basis.shape) for row in parts), np.zeros_like(basis))
 
     basis = np.random.default_rng(7).standard_normal((len(weights), min(dimensions + 8, len(weights))))
@@ -203,7 +205,7 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSe
     if len(used):
         location = run_dir(spark, "benchmark-passages")
         passages = [(terms[a:b].tolist(),) for a, b in zip(first, last, strict=True)]
-        spark.createDataFrame(passages, "terms array<long>").coalesce(8).write.parquet(location)
+        spark.createDataFrame(passages, "terms array<long>").coalesce(4).write.parquet(location)
         basis = latent_basis(spark.read.parquet(location), weights[used], settings.dimensions, settings.power_steps)
     else:
         basis = np.zeros((0, 1))
