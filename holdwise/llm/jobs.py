@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdwise.llm import decontamination, near_duplicates, packing, personal_data, quality_model, repetition_rules, secret_ledger, toxicity
+from holdwise.llm import decontamination, near_duplicates, packing, personal_data, quality_model, repeated_strings, repetition_rules, secret_ledger, toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,9 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row for each pair."""
     return decontamination.benchmark_matches(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def repeated_string_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What removing repeated strings takes from every document, with a hash of what stays."""
+    found = repeated_strings.without_repeats(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

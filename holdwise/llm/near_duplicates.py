@@ -135,3 +135,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents, all columns, without near-duplicates: the least ``doc_id`` of each group stays, once."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    firsts = groups.filter("doc_id = component_id").select("doc_id")
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)

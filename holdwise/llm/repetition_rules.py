@@ -155,3 +155,13 @@ def repetition_measures(docs: DataFrame, limits: RepetitionLimits = RepetitionLi
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, {MEASURES}")
+
+
+def without_repetitive(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
+    """The documents, all columns, that the rules keep."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            yield part.filter(pa.array(measure(part.column("text"), limits)["kept"]))
+
+    return docs.mapInArrow(keep, docs.schema)
