@@ -31,8 +31,8 @@ from holdwise.sources.workspace import run_dir
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 32
-# Different hulls of one anchor that are compared in one task; beyond, their strings are counted.
-GROUP_HULLS = 1000
+# Different hulls of one anchor that are compared in one task, about 50 MB; beyond, their strings are counted.
+GROUP_HULLS = 20_000
 # Hulls whose columns are sorted together.
 BATCH_HULLS = 8192
 # Strings of one document handled at once.
