@@ -33,7 +33,7 @@ class RetrievalSettings:
     stride: int = 8
     dimensions: int = 96
     power_steps: int = 2
-    least_shared: float = 0.6  # of a window's length as a vector, made up by words that the benchmark has
+    least_shared: float = 0.7  # of a window's length as a vector, made up by words that the benchmark has
     least_cosine: float = 0.4
     least_common: float = 0.8
     least_answer: float = 0.6
@@ -142,6 +142,12 @@ class BenchmarkIndex:
     items: list[list[int]]
     answers: list[set[int]]
 
+    def __post_init__(self) -> None:
+        self.vocabularies = [set(words) for words in self.items]
+        self.least_found = [
+            len(own) - (1 - self.settings.least_common) * len(words) for own, words in zip(self.vocabularies, self.items, strict=True)
+        ]
+
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:
         """(row, item, cosine, share of the item in common, share of its answer) of every item found, best window first."""
         s = self.settings
@@ -172,6 +178,8 @@ class BenchmarkIndex:
                 words, answer = self.items[item], self.answers[item]
                 start = max(bounds[key[0]], first[window] - len(words))
                 region = codes[start : min(bounds[key[0] + 1], last[window] + len(words))].tolist()
+                if len(self.vocabularies[item].intersection(region)) < self.least_found[item] - 1e-9:
+                    continue  # too few of the item's words are there, in any order
                 common = common_subsequence(words, region) / len(words)
                 if common >= s.least_common:
                     answered = len(answer.intersection(region)) / len(answer)
