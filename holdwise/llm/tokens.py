@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
 _ENDINGS = {b".", b","}
+# Words that the tokenizer gets at once, parted by spaces.
+_JOINED = 200
 
 
 class WordEncoder:
@@ -21,34 +23,49 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.max_words = max_words
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._reset()
 
     def _reset(self) -> None:
         self.index: dict[bytes, int] = {}
-        self.starts, self.sizes = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
-        self.pool, self.used = np.zeros(4096, np.uint32), 0
+        self.starts, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _add(self, word: bytes, ids: np.ndarray | list[int]) -> None:
-        at = self.index[word] = len(self.index)
-        if at == len(self.starts):
-            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
-        while self.used + len(ids) > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.used : self.used + len(ids)] = ids
-        self.starts[at], self.sizes[at] = self.used, len(ids)
-        self.used += len(ids)
+    def _add(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Remember words whose ids lie end to end."""
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(words)]
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, starts + len(self.pool)])
+        self.sizes = np.concatenate([self.sizes, ends - starts])
+        self.pool = np.concatenate([self.pool, ids.astype(np.uint32)])
+
+    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known words end to end, and where each word ends."""
+        codes = np.array([self.index[w] for w in words], np.int64)
+        sizes = self.sizes[codes]
+        ends = np.cumsum(sizes)
+        return self.pool[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
 
     def _learn(self, words: set[bytes]) -> None:
         """A full stop or comma after an ASCII letter or digit is always a token of its own."""
-        ended = {w for w in words if w[-1:] in _ENDINGS and w[-2:-1].isalnum()}
-        plain = (words - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
-        new = [w for w in plain if w not in self.index]
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            self._add(word, encoding.ids)
-        for word in ended - self.index.keys():
-            parts = (self.index[word[:-1]], self.index[word[-1:]])
-            self._add(word, np.concatenate([self.pool[self.starts[i] : self.starts[i] + self.sizes[i]] for i in parts]))
+        ended = [w for w in words if w[-1:] in _ENDINGS and w[-2:-1].isalnum()]
+        plain = words.difference(ended).union(w[:-1] for w in ended).union(w[-1:] for w in ended).difference(self.index)
+        texts = {w: w.decode() for w in plain}
+        simple, odd = [w for w in plain if texts[w].isalpha()], [w for w in plain if not texts[w].isalpha()]
+        parts = [" ".join(texts[w] for w in simple[k : k + _JOINED]) for k in range(0, len(simple), _JOINED)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int64)
+        ends = np.flatnonzero(self.is_last[ids]) + 1
+        if len(ends) == len(simple):
+            self._add(simple, ids, ends)
+        else:  # the tokenizer parts some of them, so each needs its own call
+            odd += simple
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([texts[w] for w in odd], add_special_tokens=False)]
+        self._add(odd, np.concatenate([np.zeros(0, np.int64), *found]), np.cumsum([len(x) for x in found], dtype=np.int64))
+        if ended:
+            ids, ends = self._ids([part for w in ended for part in (w[:-1], w[-1:])])
+            self._add(ended, ids, ends[1::2])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end, and the offsets of each text in them; null counts as empty."""
@@ -64,9 +81,7 @@ class WordEncoder:
         if len(self.index) + 2 * len(unseen) > self.max_words:
             self._reset()
             unseen = set(words)
-        self._learn(unseen)
-        codes = np.array([self.index[w] for w in words], np.int64)
-        sizes = self.sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.pool[np.repeat(self.starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[bounds]
+        if unseen:
+            self._learn(unseen)
+        ids, ends = self._ids(words)
+        return ids, np.concatenate([[0], ends])[bounds]
