@@ -33,7 +33,7 @@ from holdwise.operators import holdings as H
 from holdwise.operators import quality as Q
 from holdwise.operators.movements import EVENT_FIELDS, event_key
 from holdwise.operators.staging import BANK, CREDIT, FUNDS, TREASURY, VARIABLE
-from holdwise.sources.lookups import bounded_broadcast
+from holdwise.sources.workspace import run_dir
 
 ENVELOPE_NULLABLE = list(Q.ENVELOPE_NOT_NULL)
 
@@ -162,70 +162,43 @@ def _lag_minutes(raw: DataFrame) -> DataFrame:
 
 
 PERCENTILES = (0.5, 0.95)
-# Rank accuracy of the sketch that brackets each exact percentile in large
-# groups; the exact pass then ranks only the rows inside the bracket.
-BRACKET_ACCURACY = 20_000
-# Groups up to this many rows are ranked whole (bounded memory per task).
-SMALL_GROUP_ROWS = 200_000
 
 
 def exact_percentiles(df: DataFrame, key: str, value: str, probs=PERCENTILES) -> DataFrame:
-    """Exact continuous percentiles per key without gathering a large group in one task.
+    """Exact continuous percentiles per key, the same way for groups of any size.
 
-    Groups of at most ``SMALL_GROUP_ROWS`` rows use Spark's exact
-    ``percentile``. In larger groups a mergeable sketch brackets each target
-    rank (its rank error is at most n / accuracy, the bracket spans three
-    times that on each side); rows below the bracket are only counted and only
-    the rows inside it are ranked. Linear interpolation at position
+    Equal values are counted first. The counts are dealt out by ranges of (key,
+    value), so a key's values may span many tasks; each range then needs only the
+    total of those before it to rank its own. Linear interpolation at position
     p x (n - 1), as ``percentile_cont``. Returns (key, _p, _q).
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    sized = df.join(bounded_broadcast(sizes), key)
-    small = (
-        sized.where(F.col("_n") <= SMALL_GROUP_ROWS)
-        .groupBy(key)
-        .agg(F.percentile(value, list(probs)).alias("_qs"))
-        .select(key, F.posexplode("_qs").alias("_i", "_q"))
-        .select(key, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("_p"), "_q")
-    )
-    big = sized.where(F.col("_n") > SMALL_GROUP_ROWS).drop("_n")
-    margin = 3.0 / BRACKET_ACCURACY
-    lows = [max(p - margin, 0.0) for p in probs]
-    highs = [min(p + margin, 1.0) for p in probs]
-    stats = big.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, lows, BRACKET_ACCURACY).alias("_lo"),
-        F.percentile_approx(value, highs, BRACKET_ACCURACY).alias("_hi"),
-    )
-    targets = stats.select(
+    spark = df.sparkSession
+    location = f"{run_dir(spark, 'percentiles')}/counts"
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(key, value)
+    counted.withColumn("_part", F.spark_partition_id()).write.parquet(location)
+    counted = spark.read.parquet(location)
+    parts = Window.partitionBy(key).orderBy("_part")
+    totals = counted.groupBy(key, "_part").agg(F.sum("_c").alias("_s")).select(
         key,
-        "_n",
-        F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_i", "_p"),
-        "_lo",
-        "_hi",
-    ).select(
-        key,
-        "_p",
-        F.element_at("_lo", F.col("_i") + 1).alias("_lo"),
-        F.element_at("_hi", F.col("_i") + 1).alias("_hi"),
-        (F.col("_p") * (F.col("_n") - 1)).alias("_pos"),
-    )
-    t = bounded_broadcast(targets)
-    v = F.col(value)
-    joined = big.join(t, key)
-    below = joined.groupBy(key, "_p").agg(F.count_if(v < F.col("_lo")).alias("_below"))
-    inside = joined.where((v >= F.col("_lo")) & (v <= F.col("_hi"))).select(key, "_p", "_pos", v.alias("_v"))
-    w = Window.partitionBy(key, "_p").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [key, "_p"]).withColumn(
-        "_k", F.col("_r") + F.col("_below")
-    )
+        "_part",
+        (F.sum("_s").over(parts) - F.col("_s")).alias("_before"),
+        F.sum("_s").over(Window.partitionBy(key)).alias("_n"),
+    )
+    within = Window.partitionBy(key, "_part").orderBy(value)
+    end = F.col("_before") + F.sum("_c").over(within)
+    ranked = counted.join(totals, [key, "_part"]).withColumn("_end", end).withColumn("_first", F.col("_end") - F.col("_c"))
+    targets = F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p")
+    t = ranked.select(key, value, "_first", "_end", "_n", targets).withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
     base = F.floor("_pos")
-    picked = ranked.where((F.col("_k") == base) | (F.col("_k") == base + 1))
-    lo_v = F.max(F.when(F.col("_k") == base, F.col("_v")))
-    hi_v = F.max(F.when(F.col("_k") == base + 1, F.col("_v")))
-    frac = F.first(F.col("_pos") - base)
-    large = picked.groupBy(key, "_p").agg((lo_v + F.coalesce(frac * (hi_v - lo_v), F.lit(0.0))).alias("_q"))
-    return small.unionByName(large)
+    after = F.least(base + 1, F.col("_n") - 1)
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_first") <= rank) & (rank < F.col("_end"))
+
+    low, high = (F.max(F.when(holds(rank), F.col(value))) for rank in (base, after))
+    return t.where(holds(base) | holds(after)).groupBy(key, "_p").agg(
+        (low + F.max(F.col("_pos") - base) * (high - low)).alias("_q")
+    )
 
 
 def ingest_lag_percentiles(raw_positions: DataFrame) -> DataFrame:
@@ -404,7 +377,7 @@ def top_bad_values(raw_positions: DataFrame, k: int = 3) -> DataFrame:
     items = F.array(
         *[
             F.when(
-                _malformed(json_text(v, "$.data." + path), kind),
+                json_text(v, "$.data." + path).isNotNull() & _malformed(json_text(v, "$.data." + path), kind),
                 F.struct(F.lit(name).alias("field"), json_text(v, "$.data." + path).alias("value")),
             )
             for name, path, kind in TOP_BAD_FIELDS
@@ -642,10 +615,11 @@ def movement_carriers(keyed_txns: DataFrame, staged_transactions: DataFrame) ->
 
 
 def conflict_witness(lots: DataFrame, groups: DataFrame, txns: DataFrame) -> DataFrame:
-    """For each two-member conflict: the dead id by majority of zero-valued syncs, a shared first movement, and the last mover."""
+    """For each two-member conflicting pair of ids: the dead one, valued zero in most of its syncs, a shared first movement, and the last mover."""
+    pair = ["product_family", "account_id", "natural_key", "id_a", "id_b"]
     pairs = duplicate_class(groups).where((F.col("class") == "conflict") & (F.col("n_lots") == 2)).select(
-        *GROUP, F.col("investment_ids")[0].alias("id_a"), F.col("investment_ids")[1].alias("id_b")
-    )
+        *GROUP, F.array_min("investment_ids").alias("id_a"), F.array_max("investment_ids").alias("id_b")
+    ).groupBy(*pair).agg(F.count_distinct("snapshot_id").alias("n_syncs"))
     zero_share = lots.groupBy("product_family", "investment_id").agg(
         F.avg(F.when(F.coalesce(F.col("gross_amount"), F.lit(0)) == 0, 1.0).otherwise(0.0)).alias("_zero_share")
     )
@@ -670,11 +644,10 @@ def conflict_witness(lots: DataFrame, groups: DataFrame, txns: DataFrame) -> Dat
     )
     j = pairs.join(a, ["product_family", "id_a"], "left").join(b, ["product_family", "id_b"], "left")
     return j.select(
-        *GROUP,
-        "id_a",
-        "id_b",
-        F.when(F.col("za") > F.col("zb"), F.col("id_a"))
-        .when(F.col("zb") > F.col("za"), F.col("id_b"))
+        *pair,
+        "n_syncs",
+        F.when((F.col("za") > 0.5) & (F.col("za") > F.col("zb")), F.col("id_a"))
+        .when((F.col("zb") > 0.5) & (F.col("zb") > F.col("za")), F.col("id_b"))
         .alias("dead_id"),
         F.coalesce(
             (F.col("fa.d") == F.col("fb.d"))
@@ -1063,11 +1036,8 @@ def cross_feed_probes(
     valid = staged_transactions.where(F.col("payload_valid") & F.col("transaction_id").isNotNull())
     conflicting = (
         valid.groupBy("product_family", "transaction_id")
-        .agg(
-            (F.count_distinct("gross_amount") + F.count_distinct("quantity")).alias("_v"),
-            F.count_if(F.col("gross_amount").isNotNull()).alias("_g"),
-        )
-        .where(F.col("_v") > 2)
+        .agg(F.count_distinct("gross_amount").alias("_amounts"), F.count_distinct("quantity").alias("_quantities"))
+        .where((F.col("_amounts") > 1) | (F.col("_quantities") > 1))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     negative = txns.agg(
@@ -1149,7 +1119,7 @@ def history_window_audit(movements: DataFrame, holding_rows: DataFrame, window_m
     cur_w = Window.partitionBy(*H.HOLDING_SERIES).orderBy(F.col("snapshot_created_at").desc(), F.col("snapshot_id").desc())
     latest = holding_rows.withColumn("_r", F.row_number().over(cur_w)).where(F.col("_r") == 1)
     lj = latest.join(counts, H.HOLDING_SERIES, "left").withColumn(
-        "n_movements", F.least(F.coalesce("n_movements", F.lit(0)), F.lit(10))
+        "n_movements", F.coalesce("n_movements", F.lit(0))
     )
     rate = lj.groupBy("product_family", "n_movements").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("incomplete").cast("double")).alias("share")

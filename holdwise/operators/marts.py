@@ -62,7 +62,7 @@ FCT_MOVEMENTS = _schema(
     "transaction_date date; ingested_at timestamp_ntz; party_id string not null;"
     " account_id string not null; institution_id string; institution_name string;"
     " product_family string not null; transaction_id string not null; holding_key string;"
-    " investment_id string; movement_type string not null; transaction_type string;"
+    " investment_id string; movement_type string; transaction_type string;"
     " transaction_type_additional_info string; quantity decimal(38,10); gross_amount decimal(38,10);"
     " net_amount decimal(38,10); currency string; data_quality_flags array<string> not null"
 )

@@ -10,6 +10,7 @@ through :func:`enforce`; warn rules only fill the ledger.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -209,7 +210,7 @@ def valuation_rules() -> list[Rule]:
     gd = gross.cast("double")
     expected = F.col("quantity").cast("double") * F.col("unit_price")
     return [
-        Rule("net_above_gross", WARN, F.col("net_amount") > gross + F.lit(0.01), ~_family(VARIABLE)),
+        Rule("net_above_gross", WARN, F.col("net_amount") > gross + F.lit(Decimal("0.01")), ~_family(VARIABLE)),
         Rule(
             "gross_not_quantity_times_price",
             WARN,
@@ -290,6 +291,7 @@ class Contract:
     schema: T.StructType
     grain: tuple[str, ...]
     accepted: tuple[tuple[str, tuple[str, ...]], ...] = ()
+    expected: tuple[tuple[str, tuple[str, ...]], ...] = ()  # other values, NULL included, are only counted
 
 
 def contract_checks(df: DataFrame, contract: Contract) -> DataFrame:
@@ -311,6 +313,11 @@ def contract_checks(df: DataFrame, contract: Contract) -> DataFrame:
     rules += [
         Rule(f"{c}_accepted", ERROR, ~F.col(c).isin(*vals)) for c, vals in contract.accepted if c in df.columns
     ]
+    rules += [
+        Rule(f"{c}_expected", WARN, ~F.coalesce(F.col(c).isin(*vals), F.lit(False)))
+        for c, vals in contract.expected
+        if c in df.columns
+    ]
     data = run_checks(df, rules, contract.name) if rules else None
     grain_ok = all(c in df.columns for c in contract.grain)
     n_dup = (

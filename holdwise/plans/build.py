@@ -20,7 +20,6 @@ from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
 from holdwise.operators import staging as S
-from holdwise.sources.feeds import spread_small_scan
 from holdwise.sources.workspace import run_dir
 
 
@@ -58,21 +57,17 @@ class Build:
         return self._stage(name, df) if self.materialize_staging else df
 
     # staging
-    @cached_property
-    def _positions_for_parsing(self) -> DataFrame:
-        return spread_small_scan(self.raw_positions)
-
     @cached_property
     def staged_detail(self) -> DataFrame:
-        return self._staging("staged_detail", S.stage_detail(self._positions_for_parsing))
+        return self._staging("staged_detail", S.stage_detail(self.raw_positions))
 
     @cached_property
     def staged_balances(self) -> DataFrame:
-        return self._staging("staged_balances", S.stage_balances(self._positions_for_parsing))
+        return self._staging("staged_balances", S.stage_balances(self.raw_positions))
 
     @cached_property
     def staged_transactions(self) -> DataFrame:
-        return self._staging("staged_transactions", S.stage_transactions(spread_small_scan(self.raw_transactions)))
+        return self._staging("staged_transactions", S.stage_transactions(self.raw_transactions))
 
     # lots
     @cached_property

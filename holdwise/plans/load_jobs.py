@@ -9,6 +9,8 @@ lineage for everything downstream.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,37 +127,34 @@ def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
     """Materialize the canonical layer and the published tables; returns what was written.
 
-    Staging and canonical rule results are recorded in an audit table. Each
-    published table is checked against its contract on the written version
-    and switched live only when every error rule passes; otherwise it is
-    reported as refused and the previous version stays live.
+    Rule results of the staged, canonical and published tables are recorded in an
+    audit table first. If an envelope column holds a NULL or a published table
+    breaks its contract, no table goes live and the earlier versions keep serving;
+    otherwise all three switch. Other rules are warnings here.
     """
     spark = b.raw_positions.sparkSession
     # The shared stages are written once by the build itself and read back.
     lots = b.lots
     movements = b.movements
-    written = dict(b.stage_locations)
-    holding_rows = H.build_holdings(lots, movements)
     candidates = {
-        "fct_holdings": M.fct_holdings(holding_rows),
+        "fct_holdings": M.fct_holdings(H.build_holdings(lots, movements)),
         "dim_holding": M.dim_holding(lots),
         "fct_movements": M.fct_movements(movements),
     }
+    locations = {name: write_version(df, new_version_dir(spark, f"{schema}/{name}")) for name, df in candidates.items()}
     checks = [
         Q.run_checks(b.staged_detail, Q.detail_rules(), "stg_detail"),
         Q.run_checks(b.staged_balances, Q.balances_rules(), "stg_balances"),
         Q.run_checks(b.staged_transactions, Q.transaction_rules(), "stg_transactions"),
         Q.run_checks(lots, Q.canonical_lot_rules(), "canonical_lots"),
+        *(Q.contract_checks(read_version(spark, loc), CONTRACTS[name]) for name, loc in locations.items()),
     ]
-    summary = []
-    for name, df in candidates.items():
-        loc = new_version_dir(spark, f"{schema}/{name}")
-        written_df = read_version(spark, write_version(df, loc))
-        result = Q.contract_checks(written_df, CONTRACTS[name]).cache()
-        checks.append(result)
-        ok = result.where((F.col("severity") == Q.ERROR) & F.col("failed")).limit(1).count() == 0
-        if ok:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    audit = publish(reduce(DataFrame.unionByName, checks), f"{schema}_audit.build_checks")
+    gates = F.col("table").isin(*locations) | F.col("rule").isin(*(f"{c}_not_null" for c in Q.ENVELOPE_NOT_NULL))
+    fit = audit.where(gates & (F.col("severity") == Q.ERROR) & F.col("failed")).isEmpty()
+    if fit:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        for name, loc in locations.items():
             table = f"{schema}.{name}"
             if spark.catalog.tableExists(table):
                 spark.sql(f"ALTER TABLE {table} SET LOCATION '{loc}'")
@@ -163,15 +162,11 @@ def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
             else:
                 spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{loc}'")
             comment_columns(spark, table, M.COLUMN_COMMENTS.get(name, {}))
-        summary.append((name, written_df.count(), "published" if ok else "refused", loc))
-    for name, loc in written.items():
-        summary.append((name, read_version(spark, loc).count(), "materialized", loc))
-    out = spark.createDataFrame(summary, "table string, n_rows bigint, status string, location string")
-    checks_df = checks[0]
-    for c in checks[1:]:
-        checks_df = checks_df.unionByName(c)
-    publish(checks_df, f"{schema}_audit.build_checks")
-    return out
+    status = dict.fromkeys(locations, "published" if fit else "refused") | dict.fromkeys(b.stage_locations, "materialized")
+    summary = [
+        (name, read_version(spark, loc).count(), status[name], loc) for name, loc in (locations | b.stage_locations).items()
+    ]
+    return spark.createDataFrame(summary, "table string, n_rows bigint, status string, location string")
 
 
 def full_build(spark: SparkSession, base_dir: str) -> DataFrame:

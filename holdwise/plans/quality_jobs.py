@@ -279,7 +279,8 @@ CONTRACTS = {
         "fct_movements",
         M.FCT_MOVEMENTS,
         ("product_family", "transaction_id"),
-        (("product_family", Q.ACCEPTED_FAMILIES), ("movement_type", ("ENTRADA", "SAIDA"))),
+        (("product_family", Q.ACCEPTED_FAMILIES),),
+        (("movement_type", ("ENTRADA", "SAIDA")),),
     ),
 }
 

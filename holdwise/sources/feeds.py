@@ -69,26 +69,7 @@ def table_path(base_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read one landed table with its declared schema (no inference)."""
-    schema = TABLE_SCHEMAS[table]
-    df = spark.read.parquet(table_path(base_dir, table))
-    # Project to the declared columns and types; a missing column fails here,
-    # an extra one is ignored.
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing the JSON payloads is the costliest per-row work and runs in the
-    scan's tasks. A large feed already splits into many more partitions than
-    cores and is returned unchanged; a small one (few files or row groups)
-    would parse on a handful of cores, so it is spread first. The extra shuffle
-    therefore only ever moves a small input.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(base_dir, table))
 
 
 def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:

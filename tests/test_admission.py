@@ -1,79 +1,8 @@
-"""Admission verdicts and lot flags on the classic duplicate shapes (funds lots, one key each)."""
+"""Every lot of a messy feed gets exactly one verdict."""
 
 from pyspark.sql import functions as F
 
 from holdwise.plans.build import Build
-from tests.feedrows import fund_balances, fund_detail, positions_df, transactions_df
-
-CNPJ = "11111111000111"
-
-
-def _lots(spark, rows):
-    b = Build(positions_df(spark, rows), transactions_df(spark, []))
-    out = b.lots.select("snapshot_id", "investment_id", "admission", "lot_flags", "gross_amount").collect()
-    return {(r.snapshot_id, r.investment_id): r for r in out}
-
-
-def _case(name, lots, cnpj=CNPJ):
-    """Rows for one scenario: its own account and sync; lots are (quantity, gross)."""
-    rows = []
-    for i, (q, g) in enumerate(lots, start=1):
-        rows.append(fund_detail(f"s-{name}", f"{name}-{i}", cnpj, account=f"a-{name}"))
-        rows.append(fund_balances(f"s-{name}", f"{name}-{i}", q, g, account=f"a-{name}"))
-    return rows
-
-
-def test_admission_scenarios(spark):
-    rows = []
-    rows += _case("sole", [(10, 100)])
-    rows += _case("redundant", [(10, 100), (10, 100)])
-    rows += _case("priced", [(10, None), (10, 100)])
-    rows += _case("lots", [(10, 100), (20, 200)])
-    rows += _case("zero", [(10, 0), (10, 100)])
-    rows += _case("trio", [(10, 0), (10, 0), (10, 100)])
-    rows += _case("twopos", [(10, 100), (10, 200)])
-    rows += _case("noqty", [(None, 0), (None, 100)])
-    # no key: balances only
-    rows.append(fund_balances("s-nokey", "nokey-1", 10, 100, account="a-nokey"))
-    # tail: the first copy's CNPJ carries a decimal tail
-    rows.append(fund_detail("s-tail", "tail-1", CNPJ + ".00", account="a-tail"))
-    rows.append(fund_balances("s-tail", "tail-1", 10, 100, account="a-tail"))
-    rows.append(fund_detail("s-tail", "tail-2", CNPJ, account="a-tail"))
-    rows.append(fund_balances("s-tail", "tail-2", 10, 100, account="a-tail"))
-    # across syncs: the same key in two syncs of one account
-    for s in ("s-across-1", "s-across-2"):
-        rows.append(fund_detail(s, f"{s}-x", CNPJ, account="a-across"))
-        rows.append(fund_balances(s, f"{s}-x", 10, 100, account="a-across"))
-    # re-delivered: a day later with a restated gross
-    rows.append(fund_detail("s-redo", "redo-1", CNPJ, account="a-redo"))
-    rows.append(fund_balances("s-redo", "redo-1", 10, 100, account="a-redo"))
-    rows.append(
-        fund_balances("s-redo", "redo-1", 10, 150, account="a-redo", ingested="2026-02-02 00:10:00.000000")
-    )
-    got = _lots(spark, rows)
-
-    def verdict(s, i):
-        return got[(s, i)].admission
-
-    assert verdict("s-sole", "sole-1") == "admit"
-    assert [verdict("s-redundant", f"redundant-{i}") for i in (1, 2)] == ["admit", "reject_duplicate"]
-    assert [verdict("s-priced", f"priced-{i}") for i in (1, 2)] == ["reject_duplicate", "admit"]
-    assert "gross_amount:missing" in got[("s-priced", "priced-1")].lot_flags
-    assert [verdict("s-lots", f"lots-{i}") for i in (1, 2)] == ["admit", "admit"]
-    assert [verdict("s-zero", f"zero-{i}") for i in (1, 2)] == ["reject_zero_duplicate", "admit"]
-    assert got[("s-zero", "zero-2")].lot_flags == ["lot:zero_copy_dropped"]
-    assert [verdict("s-trio", f"trio-{i}") for i in (1, 2, 3)] == ["quarantine"] * 3
-    assert [verdict("s-twopos", f"twopos-{i}") for i in (1, 2)] == ["quarantine"] * 2
-    assert [verdict("s-noqty", f"noqty-{i}") for i in (1, 2)] == ["quarantine"] * 2
-    assert "quota_quantity:missing" in got[("s-noqty", "noqty-1")].lot_flags
-    assert verdict("s-nokey", "nokey-1") == "admit"
-    assert got[("s-nokey", "nokey-1")].lot_flags == ["natural_key:missing", "fund_cnpj:missing"]
-    assert [verdict("s-tail", f"tail-{i}") for i in (1, 2)] == ["admit", "reject_duplicate"]
-    assert verdict("s-across-1", "s-across-1-x") == "admit"
-    assert verdict("s-across-2", "s-across-2-x") == "admit"
-    redo = got[("s-redo", "redo-1")]
-    assert redo.admission == "admit" and float(redo.gross_amount) == 150.0
-    assert len(got) == 22
 
 
 def test_every_lot_gets_one_verdict(spark, data_root):

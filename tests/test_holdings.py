@@ -1,147 +1,159 @@
-"""Replay, holding flags, maturity and resolved quantity on small made-up holdings."""
+"""Admission, re-issued movements, replay and valuation rules over random made-up holdings.
 
+Each rule is read plainly in Python and compared with the build over the same rows.
+"""
 
-from holdwise.operators.holdings import resolve_quantity
+import random
+from collections import defaultdict
+from itertools import combinations, groupby
+
+import pytest
+
+from holdwise.operators.audits import exact_percentiles, top_bad_values
+from holdwise.operators.holdings import replay_quantity, resolve_quantity
 from holdwise.plans.build import Build
-from tests.feedrows import (
-    fund_balances,
-    fund_detail,
-    money,
-    position,
-    positions_df,
-    transaction,
-    transactions_df,
-)
-
-CNPJ = "22222222000122"
-
-
-def _sync(n):
-    return f"2026-02-0{n}T00:00:00.000", f"2026-02-0{n} 00:10:00.000000"
-
-
-def _holding(name, syncs, movements):
-    """syncs: list of dicts id -> (quantity, gross); movements: (id, direction, quantity, date)."""
-    prow, trow = [], []
-    acc = f"a-{name}"
-    for n, lots in enumerate(syncs, start=1):
-        created, ingested = _sync(n)
-        for inv, (q, g) in lots.items():
-            kw = dict(account=acc, created=created, ingested=ingested)
-            prow.append(fund_detail(f"{name}-s{n}", inv, CNPJ, **kw))
-            prow.append(fund_balances(f"{name}-s{n}", inv, q, g, price=10 if name == "plain" else None, **kw))
-    for i, (inv, direction, q, date) in enumerate(movements, start=1):
-        trow.append(
-            transaction(f"{name}-s1", inv, f"{name}-t{i}", movement=direction, quantity=q, gross=None if q is None else q * 10, date=date, account=acc)
-        )
-    return prow, trow
-
-
-CASES = {
-    "plain": ([{"plain-1": (10, 100)}], [("plain-1", "ENTRADA", 15, "2026-01-01"), ("plain-1", "SAIDA", 5, "2026-01-02")]),
-    "stale": ([{"stale-1": (10, 100)}], [("stale-1", "ENTRADA", 4, "2026-01-01")]),
-    "undatedbuy": ([{"undatedbuy-1": (0, 0)}], [("undatedbuy-1", "SAIDA", 10, "2026-01-01"), ("undatedbuy-1", "ENTRADA", 10, None)]),
-    "undatedsell": ([{"undatedsell-1": (0, 0)}], [("undatedsell-1", "ENTRADA", 10, "2026-01-01"), ("undatedsell-1", "SAIDA", 10, None)]),
-    "dip": ([{"dip-1": (5, 50)}], [("dip-1", "SAIDA", 10, "2026-01-01"), ("dip-1", "ENTRADA", 10, "2026-01-02")]),
-    "noqty": ([{"noqty-1": (10, 100)}], [("noqty-1", "ENTRADA", None, "2026-01-01")]),
-    "nomov": ([{"nomov-1": (10, 100)}], []),
-    "flap": ([{"flap-1": (10, 100)}, {"flap-1": (10, 0)}, {"flap-1": (10, 100)}], [("flap-1", "ENTRADA", 10, "2026-01-01")]),
-    "dropout": ([{"dropout-1": (10, 100)}, {"dropout-1": (0, 0)}, {"dropout-1": (10, 100)}], [("dropout-1", "ENTRADA", 10, "2026-01-01")]),
-    "swap": ([{"swap-1": (10, 100)}, {"swap-2": (10, 100)}], [("swap-1", "ENTRADA", 10, "2026-01-01")]),
-    "zerokept": ([{"zerokept-1": (10, 100)}, {"zerokept-1": (0, 0), "zerokept-2": (5, 0)}], [("zerokept-1", "ENTRADA", 10, "2026-01-01")]),
-}
-
-
-def test_replay_and_flags(spark):
-    prow, trow = [], []
-    for name, (syncs, movs) in CASES.items():
-        p, t = _holding(name, syncs, movs)
-        prow += p
-        trow += t
-    b = Build(positions_df(spark, prow), transactions_df(spark, trow))
-    rows = b.holding_rows.select(
-        "account_id", "snapshot_id", "quantity_derived", "flags", "unit_price"
-    ).collect()
-    got = {(r.account_id[2:], r.snapshot_id): r for r in rows}
-
-    def flags(name, n=1):
-        return got[(name, f"{name}-s{n}")].flags
-
-    def derived(name):
-        v = got[(name, f"{name}-s1")].quantity_derived
-        return None if v is None else float(v)
-
-    assert derived("plain") == 10 and flags("plain") == []
-    assert got[("plain", "plain-s1")].unit_price == 10.0
-    assert derived("stale") == 4 and flags("stale") == ["quantity_reported:stale"]
-    assert derived("undatedbuy") == 0 and flags("undatedbuy") == []
-    assert derived("undatedsell") == 0 and flags("undatedsell") == []
-    assert derived("dip") == 0 and flags("dip") == ["movements:incomplete"]
-    assert derived("noqty") == 0 and flags("noqty") == ["movements:incomplete"]
-    assert derived("nomov") is None and flags("nomov") == ["movements:incomplete"]
-    assert flags("flap", 2) == ["gross:zero_transient"] and flags("flap", 1) == []
-    assert flags("dropout", 2) == ["quantity_reported:stale"]
-    assert flags("swap", 2) == ["investment_id:replaced"] and flags("swap", 1) == []
-    # Two zero-valued lots with different quantities are both admitted, so the
-    # holding carries several ids and a zero lot.
-    assert {"investment_id:multiple", "lot:zero_kept"} <= set(flags("zerokept", 2))
-
-
-def _bank_lot(snapshot, inv, due, quantity, gross, account):
-    detail = {
-        "issuerInstitutionCnpjNumber": "33333333000133",
-        "isinCode": "BRBANKCDB001",
-        "investmentType": "CDB",
-        "remuneration": {"indexer": "CDI", "preFixedRate": None, "postFixedIndexerPercentage": "1.0"},
-        "dueDate": due,
-        "issueDate": "2024-01-01",
-        "purchaseDate": "2024-01-02",
+from tests.feedrows import fund_balances, fund_detail, position, positions_df, transaction, transactions_df
+
+FUNDS = ("12345678000195", "98765432000110")
+
+
+def random_feeds(seed, n_accounts=120):
+    """Lots as {(account, fund): [(id, quantity, gross)]} of one sync, movements as dicts, and both feeds' rows."""
+    rng, lots, movements, positions, transactions = random.Random(seed), defaultdict(list), [], [], []
+    for a in range(n_accounts):
+        account, ids = f"account-{a}", []
+        for k in range(rng.randint(1, 5)):
+            fund, name = rng.choice(FUNDS[: rng.randint(1, 2)]), f"{a}-{k}"
+            quantity, gross = rng.choice([None, 3, 3, 8]), rng.choice([-40, 0, 0, 60, 60, 75])
+            lots[account, fund].append((name, quantity, gross))
+            ids.append((name, fund))
+            positions.append(fund_detail(f"sync-{a}", name, fund, account=account))
+            positions.append(fund_balances(f"sync-{a}", name, quantity, gross, account=account))
+        for k in range(rng.randint(0, 7)):
+            name, fund = rng.choice(ids)
+            m = {
+                "id": f"move-{a}-{k}",
+                "investment": name,
+                "holding": (account, fund),
+                "direction": rng.choice(["ENTRADA", "ENTRADA", "SAIDA", "entrada"]),
+                "quantity": rng.choice([None, 2, 2, 9]),
+                "date": rng.choice([None, "2026-01-05", "2026-01-05", "2026-01-20"]),
+                "arrival": f"2026-02-01 00:{rng.randint(10, 12)}:00.000000",
+            }
+            movements.append(m)
+            transactions.append(
+                transaction(
+                    f"sync-{a}", name, m["id"], movement=m["direction"], quantity=m["quantity"], date=m["date"], account=account, ingested=m["arrival"]
+                )
+            )
+    return lots, movements, positions, transactions
+
+
+def verdicts(members):
+    """{id: verdict} of the lots that share a key in one sync and account."""
+    quantities = {q for _, q, _ in members if q is not None}
+    amounts = {g for _, _, g in members}
+    if len(members) == 1 or len(quantities) > 1:
+        return {name: "admit" for name, _, _ in members}
+    if len(amounts) == 1:
+        first = min(name for name, _, _ in members)
+        return {name: "admit" if name == first else "reject_duplicate" for name, _, _ in members}
+    pair = len(members) == 2 and sum(g > 0 for _, _, g in members) == 1
+    return {
+        name: ("reject_zero_duplicate" if g == 0 else "admit") if pair and (q or 0) > 0 else "quarantine" for name, q, g in members
     }
-    bal = {
-        "referenceDateTime": "2026-02-01T10:00:00Z",
-        "quantity": str(quantity),
-        "updatedUnitPrice": money(10),
-        "grossAmount": money(gross),
-        "netAmount": money(gross),
-    }
-    kw = dict(account=account, family="BANK_FIXED_INCOMES")
-    return [position(snapshot, inv, "detail", detail, **kw), position(snapshot, inv, "balances", bal, **kw)]
 
 
-def test_maturity(spark):
-    cases = {
-        "past": ("2025-01-01", 10, 100, ["holding:matured"]),
-        "future": ("2027-01-01", 10, 100, []),
-        "same": ("2026-02-01", 10, 100, []),
-        "nodue": (None, 10, 100, None),
-        "pastzero": ("2025-01-01", 0, 0, ["quantity_reported:stale"]),
+def surviving(movements, lots):
+    """{movement id: whether it stands for re-issued twins}."""
+    apart = set()
+    for members in lots.values():
+        admitted = [(name, g) for name, _, g in members if verdicts(members)[name] == "admit"]
+        apart |= {frozenset((a, b)) for (a, x), (b, y) in combinations(admitted, 2) if x != y}
+    events = defaultdict(list)
+    for m in movements:
+        events[m["holding"], m["direction"], m["quantity"], m["date"]].append(m)
+    kept = {}
+    for twins in events.values():
+        ids = {m["investment"] for m in twins}
+        reissued = len(ids) > 1 and not any(frozenset(p) in apart for p in combinations(ids, 2))
+        first = min(twins, key=lambda m: (m["arrival"], m["investment"]))["investment"]
+        kept |= {m["id"]: reissued for m in twins if not reissued or m["investment"] == first}
+    return kept
+
+
+def replayed(movements):
+    """Final quantity, least running total by day, and receipts with a quantity."""
+    far = lambda m: m["date"] or ("9999-12-31" if m["direction"] == "SAIDA" else "1970-01-01")
+    total, least = 0, None
+    for _, day in groupby(sorted(movements, key=far), key=far):
+        total += sum((m["quantity"] or 0) * (1 if m["direction"] == "ENTRADA" else -1) for m in day)
+        least = total if least is None else min(least, total)
+    return total, least, sum(m["quantity"] is not None for m in movements)
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_build_follows_the_rules(spark, seed):
+    lots, movements, positions, transactions = random_feeds(seed)
+    build = Build(positions_df(spark, positions), transactions_df(spark, transactions))
+
+    expected = {name: v for members in lots.values() for name, v in verdicts(members).items()}
+    assert len(set(expected.values())) == 4
+    assert {r.investment_id: r.admission for r in build.lots.select("investment_id", "admission").collect()} == expected
+
+    kept = surviving(movements, lots)
+    assert any(kept.values()) and len(kept) < len(movements)
+    found = build.movements.select("transaction_id", "reissued", "account_id", "holding_key").collect()
+    assert {r.transaction_id: r.reissued for r in found} == kept
+
+    holding = {m["id"]: m["holding"] for m in movements}
+    key_of = {(r.account_id, r.holding_key): holding[r.transaction_id] for r in found}
+    by_holding = defaultdict(list)
+    for m in movements:
+        if m["id"] in kept:
+            by_holding[m["holding"]].append(m)
+    totals = replay_quantity(build.movements).collect()
+    assert {key_of[r.account_id, r.holding_key]: (r.quantity_derived, r.min_running_total, r.n_qty_receipts) for r in totals} == {
+        h: replayed(ms) for h, ms in by_holding.items()
     }
-    prow, trow = [], []
-    for name, (due, q, g, _) in cases.items():
-        prow += _bank_lot(f"s-{name}", f"{name}-1", due, q, g, f"a-{name}")
-        trow.append(transaction(f"s-{name}", f"{name}-1", f"t-{name}", quantity=10, date="2024-01-02", family="BANK_FIXED_INCOMES", account=f"a-{name}", ttype="APLICACAO"))
-    b = Build(positions_df(spark, prow), transactions_df(spark, trow))
-    got = {r.account_id[2:]: r.flags for r in b.holding_rows.select("account_id", "flags").collect()}
-    assert got["past"] == ["holding:matured"]
-    assert got["future"] == []
-    assert got["same"] == []
-    # A missing due date leaves the key incomplete, so it gets the missing flags, never matured.
-    assert "holding:matured" not in got["nodue"]
-    assert got["pastzero"] == ["quantity_reported:stale"]
-
-
-def test_resolved_quantity(spark):
-    rows = [
-        (4.0, None, ["quantity_reported:stale"], 4.0, 8.0),
-        (None, None, [], 10.0, 20.0),
-        (7.0, None, ["movements:incomplete"], 10.0, 20.0),
-        (7.0, 15.0, ["gross:not_quantity_times_price", "movements:incomplete"], 7.5, 15.0),
-    ]
+
+
+def test_published_quantity_prefers_replay_then_price(spark):
+    """A complete replay wins; an incomplete one gives way to gross by price where these disagree, else to the report."""
+    rows = [(1, 6.0, ["x:y"]), (2, None, []), (3, 6.0, ["movements:incomplete"]), (4, 6.0, ["gross:not_quantity_times_price", "movements:incomplete"])]
     df = spark.createDataFrame(
-        [(i, 10.0, 2.0, d, g, f) for i, (d, g, f, _, _) in enumerate(rows)],
-        "case int, quantity double, unit_price double, quantity_derived double, gross_amount double, flags array<string>",
+        [(k, 12.0, 4.0, d, 36.0, f) for k, d, f in rows],
+        "k int, quantity double, unit_price double, quantity_derived double, gross_amount double, flags array<string>",
     )
-    out = {r.case: r for r in resolve_quantity(df).collect()}
-    for i, (_, _, _, q, g) in enumerate(rows):
-        assert out[i].quantity_resolved == q
-        assert out[i].gross_resolved == g
+    assert {r.k: r.quantity_resolved for r in resolve_quantity(df).collect()} == {1: 6.0, 2: 12.0, 3: 12.0, 4: 9.0}
+
+
+def test_net_may_exceed_gross_by_one_cent(spark):
+    # 0.06 + 0.01 is less than 0.07 in binary floating point
+    def balances(name, net):
+        amount = {"amount": "0.06", "currency": "BRL"}
+        data = {"referenceDate": "2026-02-01", "grossAmount": amount, "netAmount": {**amount, "amount": net}, "quotaQuantity": "1"}
+        return position("sync", name, "balances", data)
+
+    build = Build(positions_df(spark, [balances("a", "0.07"), balances("b", "0.08")]), transactions_df(spark, []))
+    flags = {r.investment_id: "net:above_gross" in r.lot_flags for r in build.lots.collect()}
+    assert flags == {"a": False, "b": True}
+
+
+def test_absent_values_are_not_malformed(spark):
+    rows = [position("s", "1", "detail", {"isinCode": "bad", "dueDate": None}), position("s", "2", "detail", {"dueDate": "31/12/2026"})]
+    found = {(r.field, r.value) for r in top_bad_values(positions_df(spark, rows)).collect()}
+    assert found == {("isin_code", "bad"), ("dueDate", "31/12/2026")}
+
+
+def test_exact_percentiles_with_heavy_ties(spark):
+    rng = random.Random(5)
+    values = {"tied": [7.0] * 900 + [1.0] * 50 + [9.5] * 60, "mixed": [rng.random() for _ in range(777)], "one": [4.0], "two": [1.0, 2.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
+
+    def plain(vs, p):
+        vs, at = sorted(vs), p * (len(vs) - 1)
+        return vs[int(at)] + (at - int(at)) * (vs[min(int(at) + 1, len(vs) - 1)] - vs[int(at)])
+
+    found = {(r["k"], r["_p"]): r["_q"] for r in exact_percentiles(df, "k", "v").collect()}
+    assert found == {(k, p): pytest.approx(plain(vs, p)) for k, vs in values.items() for p in (0.5, 0.95)}

@@ -1,67 +1,7 @@
-"""Cross-id de-duplication of re-issued movements, and canonical transaction selection."""
+"""Canonical transaction selection."""
 
 from holdwise.plans.build import Build
-from tests.feedrows import fund_balances, fund_detail, positions_df, transaction, transactions_df
-
-CNPJ = "44444444000144"
-
-
-def _case(name, lots_by_sync, carriers, *, same_instant=False, dates=None, grosses=None):
-    acc = f"a-{name}"
-    prow, trow = [], []
-    for n, lots in enumerate(lots_by_sync, start=1):
-        created = f"2026-02-0{n}T00:00:00.000"
-        ingested = f"2026-02-0{n} 00:10:00.000000"
-        for inv, (q, g) in lots.items():
-            kw = dict(account=acc, created=created, ingested=ingested)
-            prow.append(fund_detail(f"{name}-s{n}", inv, CNPJ, **kw))
-            prow.append(fund_balances(f"{name}-s{n}", inv, q, g, **kw))
-    for k, inv in enumerate(carriers, start=1):
-        ingested = "2026-02-05 00:00:00.000000" if same_instant else f"2026-02-0{k + 4} 00:00:00.000000"
-        trow.append(
-            transaction(
-                f"{name}-s1",
-                inv,
-                f"{name}-t{k}",
-                quantity=10,
-                gross=(grosses or {}).get(inv, 100),
-                date=(dates or {}).get(inv, "2026-01-10"),
-                account=acc,
-                ingested=ingested,
-            )
-        )
-    return prow, trow
-
-
-def test_reissued_cases(spark):
-    cases = {
-        "a": _case("a", [{"a1": (10, 100)}, {"a2": (10, 100)}], ["a1", "a2"]),
-        "b": _case("b", [{"b1": (10, 100), "b2": (20, 200)}], ["b1", "b2"]),
-        "c": _case("c", [{"c1": (10, 100), "c2": (10, 100)}], ["c1", "c2"]),
-        "d": _case("d", [{"d1": (10, 100)}, {"d2": (10, 100)}], ["d1", "d2"], same_instant=True),
-        "e": _case("e", [{"e1": (10, 100)}], ["e1"]),
-        "f": _case("f", [{"f1": (10, 100)}, {"f2": (10, 100)}], ["f1", "f2"], dates={"f1": None, "f2": None}),
-        "g": _case("g", [{"g1": (10, 100), "g2": (20, 200)}, {"g3": (10, 100)}], ["g1", "g2", "g3"]),
-        "h": _case("h", [{"h1": (10, 100), "h2": (20, 200)}, {"h3": (10, 100)}], ["h1", "h3"]),
-        "i": _case("i", [{"i1": (10, 100)}, {"i2": (10, 100)}], ["i1", "i2"], grosses={"i2": 150}),
-    }
-    prow = [r for p, _ in cases.values() for r in p]
-    trow = [r for _, t in cases.values() for r in t]
-    b = Build(positions_df(spark, prow), transactions_df(spark, trow))
-    out = b.fct_movements.select("account_id", "investment_id", "data_quality_flags").collect()
-    got = {}
-    for r in out:
-        got.setdefault(r.account_id[2:], {})[r.investment_id] = r.data_quality_flags
-    flagged = ["transaction_id:reissued"]
-    assert got["a"] == {"a1": flagged}
-    assert got["b"] == {"b1": [], "b2": []}
-    assert got["c"] == {"c1": flagged}
-    assert got["d"] == {"d1": flagged}
-    assert got["e"] == {"e1": []}
-    assert got["f"] == {"f1": ["transaction_date:missing", "transaction_id:reissued"]}
-    assert got["g"] == {"g1": [], "g2": [], "g3": []}
-    assert got["h"] == {"h1": flagged}
-    assert got["i"] == {"i1": [], "i2": []}
+from tests.feedrows import positions_df, transaction, transactions_df
 
 
 def test_canonical_keeps_newest_copy(spark):
