@@ -1,12 +1,15 @@
 """Token ids of texts under a tokenizer that never joins tokens across ASCII white space.
 
 Texts repeat words far more than they bring new ones, so each distinct word is
-encoded once and later found in a table. The table is bounded and starts anew when
-full; what it holds changes the speed, never the ids.
+encoded once and later found in a table. The table is bounded: when full, the half
+that came last, mostly rare words, is dropped. What it holds changes the speed, never
+the ids.
 """
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -26,12 +29,15 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
         self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._reset()
-
-    def _reset(self) -> None:
         self.index: dict[bytes, int] = {}
         self.starts, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _drop_newest(self) -> None:
+        keep = min(len(self.index), self.max_words // 2)
+        self.index = dict(islice(self.index.items(), keep))
+        self.starts, self.sizes = self.starts[:keep].copy(), self.sizes[:keep].copy()
+        self.pool = self.pool[: self.starts[-1] + self.sizes[-1] if keep else 0].copy()
+
     def _add(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
         """Remember words whose ids lie end to end."""
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(words)]
@@ -79,8 +85,8 @@ class WordEncoder:
             bounds.append(len(words))
         unseen = set(words).difference(self.index)
         if len(self.index) + 2 * len(unseen) > self.max_words:
-            self._reset()
-            unseen = set(words)
+            self._drop_newest()
+            unseen = set(words).difference(self.index)
         if unseen:
             self._learn(unseen)
         ids, ends = self._ids(words)
