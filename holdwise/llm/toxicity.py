@@ -11,7 +11,6 @@ quotation rather than abuse. An additive model turns hits and quotations into a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -52,76 +51,88 @@ def toxic_lexicon(labelled: DataFrame, max_words: int = LEXICON_WORDS, least_doc
     return [r["word"] for r in marked.orderBy(F.desc("toxic"), "word").limit(max_words).collect()]
 
 
-@dataclass
 class LexiconAutomaton:
-    """States by letter class. ``verdict``: 0 no word of the lexicon, 1 exact, 2 with one edit."""
+    """The trie of a lexicon, met with the automata that allow one edit to each of its words.
 
-    classes: np.ndarray  # of code points below its size; the last class stands for all others
-    table: np.ndarray
-    verdict: np.ndarray
+    A state is a set of (trie node, edits so far); state 0 is dead and state 1 the start.
+    A transition is worked out when a text first needs it, so the table holds what
+    occurs in texts rather than every misspelling of every word.
+    """
+
+    def __init__(self, lexicon: list[str], error_length: int = ERROR_LENGTH):
+        self.error_length = error_length
+        self.nodes: list[dict[str, int]] = [{}]
+        self.final: dict[int, int] = {}
+        self.reach: dict[int, int] = {0: 0}  # the longest word through a node
+        for word in lexicon:
+            node = 0
+            self.reach[0] = max(self.reach[0], len(word))
+            for letter in word:
+                if letter not in self.nodes[node]:
+                    self.nodes[node][letter] = len(self.nodes)
+                    self.nodes.append({})
+                node = self.nodes[node][letter]
+                self.reach[node] = max(self.reach.get(node, 0), len(word))
+            self.final[node] = len(word)
+        self.alphabet = sorted({letter for node in self.nodes for letter in node})
+        # letter classes of code points below its size; the last class stands for all others
+        self.classes = np.full(max(map(ord, self.alphabet), default=0) + 2, len(self.alphabet), np.int32)
+        self.classes[[ord(a) for a in self.alphabet]] = np.arange(len(self.alphabet))
+        self.states: list[frozenset[tuple[int, int]]] = []
+        self.numbers: dict[frozenset[tuple[int, int]], int] = {}
+        self.table = np.full((2, len(self.alphabet) + 1), -1, np.int32)  # -1: not worked out yet
+        self.verdict = np.zeros(2, np.int8)  # 0 no word of the lexicon, 1 exact, 2 with one edit
+        self._number(frozenset())
+        self._number(self._closed({(0, 0)}))
+
+    def _closed(self, pairs: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+        """Adds nodes reached by leaving out a letter; an exact path makes its erroneous twin superfluous."""
+        full = pairs | {(child, 1) for node, edits in pairs if edits == 0 for child in self.nodes[node].values()}
+        return frozenset(
+            p for p in full if self.reach[p[0]] >= self.error_length * p[1] and (p[1] == 0 or (p[0], 0) not in full)
+        )
+
+    def _after(self, pairs: frozenset[tuple[int, int]], letter: str | None) -> frozenset[tuple[int, int]]:
+        out = {(self.nodes[node][letter], edits) for node, edits in pairs if letter in self.nodes[node]}
+        for node, edits in pairs:
+            if edits == 0:
+                out.add((node, 1))  # a letter too many
+                out |= {(child, 1) for child in self.nodes[node].values()}  # another letter
+        return self._closed(out)
+
+    def _number(self, pairs: frozenset[tuple[int, int]]) -> int:
+        if pairs not in self.numbers:
+            k = self.numbers[pairs] = len(self.states)
+            self.states.append(pairs)
+            if k == len(self.table):
+                self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
+                self.verdict = np.concatenate([self.verdict, np.zeros_like(self.verdict)])
+            edits = [e for node, e in pairs if node in self.final and self.final[node] >= self.error_length * e]
+            self.verdict[k] = 1 + min(edits) if edits else 0
+        return self.numbers[pairs]
 
     def match(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Verdict of each word, given as a range of code points."""
         state, at = np.ones(len(starts), np.int32), starts.copy()
         alive = np.flatnonzero(at < ends)
         while len(alive):
-            codes = np.minimum(letters[at[alive]], len(self.classes) - 1)
-            state[alive] = self.table[state[alive], self.classes[codes]]
+            kinds = self.classes[np.minimum(letters[at[alive]], len(self.classes) - 1)]
+            after = self.table[state[alive], kinds]
+            unknown = after < 0
+            if unknown.any():
+                width = len(self.alphabet) + 1
+                for pair in np.unique(state[alive][unknown].astype(np.int64) * width + kinds[unknown]).tolist():
+                    k, kind = divmod(pair, width)
+                    reached = self._after(self.states[k], self.alphabet[kind] if kind < width - 1 else None)
+                    number = self._number(reached)  # may replace the table by a longer one
+                    self.table[k, kind] = number
+                after = self.table[state[alive], kinds]
+            state[alive] = after
             at[alive] += 1
-            alive = alive[(state[alive] > 0) & (at[alive] < ends[alive])]
+            alive = alive[(after > 0) & (at[alive] < ends[alive])]
         return self.verdict[state]
 
 
-def build_automaton(lexicon: list[str], error_length: int = ERROR_LENGTH) -> LexiconAutomaton:
-    """Determinise the trie's product with the one-edit automata; state 0 is dead and state 1 the start."""
-    nodes: list[dict[str, int]] = [{}]
-    final: dict[int, int] = {}
-    reach: dict[int, int] = {0: 0}  # the longest word through a node
-    for word in lexicon:
-        node = 0
-        reach[0] = max(reach[0], len(word))
-        for letter in word:
-            if letter not in nodes[node]:
-                nodes[node][letter] = len(nodes)
-                nodes.append({})
-            node = nodes[node][letter]
-            reach[node] = max(reach.get(node, 0), len(word))
-        final[node] = len(word)
-    alphabet = sorted({letter for node in nodes for letter in node})
-    classes = np.full(max(map(ord, alphabet), default=0) + 2, len(alphabet), np.int32)
-    classes[[ord(a) for a in alphabet]] = np.arange(len(alphabet))
-
-    def closed(pairs: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-        """Adds nodes reached by leaving out a letter; an exact path makes its erroneous twin superfluous."""
-        full = pairs | {(child, 1) for node, edits in pairs if edits == 0 for child in nodes[node].values()}
-        return frozenset(p for p in full if reach[p[0]] >= error_length * p[1] and (p[1] == 0 or (p[0], 0) not in full))
-
-    def step(pairs: frozenset[tuple[int, int]], letter: str | None) -> frozenset[tuple[int, int]]:
-        out = {(nodes[node][letter], edits) for node, edits in pairs if letter in nodes[node]}
-        for node, edits in pairs:
-            if edits == 0:
-                out.add((node, 1))  # a letter too many
-                out |= {(child, 1) for child in nodes[node].values()}  # another letter
-        return closed(out)
-
-    start = closed({(0, 0)})
-    known, rows, queue = {frozenset(): 0, start: 1}, [[0] * (len(alphabet) + 1)], [start]
-    for pairs in queue:
-        row = []
-        for letter in [*alphabet, None]:
-            after = step(pairs, letter)
-            if after not in known:
-                known[after] = len(known)
-                queue.append(after)
-            row.append(known[after])
-        rows.append(row)
-    verdict = np.zeros(len(known), np.int8)
-    for pairs, k in known.items():
-        edits = [e for node, e in pairs if node in final and final[node] >= error_length * e]
-        verdict[k] = 1 + min(edits) if edits else 0
-    return LexiconAutomaton(classes, np.array(rows, np.int32), verdict)
-
-
 FEATURES = ("exact", "misspelled", "quoted", "hits_per_word")
 _QUOTES = np.array([ord(q) for q in "\"“”„«»"], np.uint32)
 _LETTER = np.zeros(0x250, bool)
@@ -163,7 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str, max_rows: int)
     """Learn lexicon and model from at most ``max_rows`` labelled documents outside the held-out fold."""
     chosen = training_labels(labels, label, FOLDS, HELD_OUT, max_rows)  # bounded, so it may be broadcast
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    automaton = build_automaton(toxic_lexicon(labelled))
+    automaton = LexiconAutomaton(toxic_lexicon(labelled))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

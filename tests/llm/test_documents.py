@@ -124,7 +124,7 @@ def distance(a, b):
 
 def test_lexicon_automaton():
     lexicon = ["abcab", "abc", "aabbcc", "cab", "bbbbb"]
-    automaton = toxicity.build_automaton(lexicon)
+    automaton = toxicity.LexiconAutomaton(lexicon)
     for word in mixed(7, list("abcd"), 2000, 8)[2:]:
         letters = np.array([ord(c) for c in word], np.uint32)
         expected = 1 if word in lexicon else 2 * any(distance(word, x) == 1 and len(x) >= 5 for x in lexicon)
