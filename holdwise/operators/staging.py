@@ -93,7 +93,7 @@ TRANSACTION_FIELDS = (
     "transactionId:string,type:string,transactionType:string,transactionTypeAdditionalInfo:string,"
     "transactionDate:string,transactionConversionDate:string,transactionQuantity:string,"
     f"transactionQuotaQuantity:string,transactionValue:{_MONEY},transactionGrossValue:{_MONEY},"
-    f"transactionNetValue:{_MONEY}"
+    f"transactionNetValue:{_MONEY},incomeTax:{_MONEY},financialTransactionTax:{_MONEY}"
 )
 
 
@@ -204,7 +204,7 @@ BALANCES_CONTRACT_COLUMNS = [
 
 
 def stage_transactions(raw_transactions: DataFrame, keep_json: bool = False) -> DataFrame:
-    """Every delivered movement conformed: direction, type, date, quantity and amounts.
+    """Every delivered movement conformed: direction, type, date, quantity, amounts and taxes.
 
     Funds date and count their movements by conversion date and quota
     quantity; equities carry their gross as ``transactionValue`` and no net.
@@ -247,6 +247,10 @@ def stage_transactions(raw_transactions: DataFrame, keep_json: bool = False) ->
         F.when(~variable | F.col("product_family").isNull(), text_decimal(f("transactionNetValue.amount"))).alias(
             "net_amount"
         ),
+        *[
+            F.when(~variable | F.col("product_family").isNull(), text_decimal(f(f"{field}.amount"))).alias(name)
+            for name, field in (("income_tax", "incomeTax"), ("transaction_tax", "financialTransactionTax"))
+        ],
         F.when(variable, f("transactionValue.currency")).otherwise(f("transactionGrossValue.currency")).alias(
             "currency"
         ),

@@ -7,6 +7,8 @@ work grows with the feeds.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from holdwise.operators import holdings as H
 from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
+from holdwise.operators import portfolio as P
 from holdwise.operators import quality as Q
 from holdwise.operators import staging as S
 from holdwise.plans.build import Build
@@ -344,3 +347,25 @@ def wealth_movements_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The movements behind every customer's current holdings."""
     b = build_from(spark, base_dir)
     return M.wealth_movements(b.fct_movements, b.fct_holdings, b.dim_holding)
+
+
+# ---------------------------------------------------------------- reports over all customers
+
+
+def portfolio_exposure(
+    spark: SparkSession, base_dir: str, start: date = date(2026, 5, 1), end: date = date(2026, 6, 30)
+) -> DataFrame:
+    """Value, holdings and customers per family, institution and indexer at each month end."""
+    b = build_from(spark, base_dir)
+    return P.portfolio_exposure(b.fct_holdings, b.dim_holding, start, end)
+
+
+def tax_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taxes withheld on each customer's movements by year, institution, family and direction."""
+    return P.tax_statement(build_from(spark, base_dir).movements)
+
+
+def quarantine_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined duplicates with what could settle them: redemptions, and the account's next sync."""
+    b = build_from(spark, base_dir)
+    return P.quarantine_triage(b.lots, b.movements)
