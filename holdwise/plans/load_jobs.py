@@ -64,12 +64,7 @@ def compact_clustered_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def erase_parties(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Remove every customer with an erase request from both feeds; returns the remaining position rows.
-
-    The derived tables of a build written from the rewritten feeds carry no
-    trace of the erased customers; ``erase_from_build`` rewrites an existing
-    build's tables the same way.
-    """
+    """Remove every customer with an erase request from both feeds and the published build; returns the remaining position rows."""
     erased = sinks.erased_parties(feeds.party_requests(spark, base_dir))
     out = sinks.erase_everywhere(
         {
@@ -79,22 +74,30 @@ def erase_parties(spark: SparkSession, base_dir: str) -> DataFrame:
         erased,
         sinks.RAW_SCHEMA,
     )
+    erase_from_build(erased, Build(out["raw_positions"], out["raw_transactions"]))
     return out["raw_positions"]
 
 
-def erase_from_build(spark: SparkSession, requests: DataFrame, schema: str = BUILD_SCHEMA) -> dict[str, DataFrame]:
-    """Rewrite every table of a written build without the customers who asked to be erased."""
-    erased = sinks.erased_parties(requests)
-    tables = {
-        t.name: spark.table(f"{schema}.{t.name}")
-        for t in spark.catalog.listTables(schema)
-        if "party_id" in spark.table(f"{schema}.{t.name}").columns
-    }
-    return sinks.erase_everywhere(tables, erased, schema)
+def erase_from_build(erased: DataFrame, remaining: Build, schema: str = BUILD_SCHEMA) -> None:
+    """Rewrite the tables of a published build, if there is one, without the erased customers.
+
+    The holdings dimension names no customer but may describe what only an erased
+    one held, so it is built anew from the ``remaining`` rows.
+    """
+    spark = erased.sparkSession
+    if not spark.catalog.databaseExists(schema):
+        return
+    tables = {t.name: spark.table(f"{schema}.{t.name}") for t in spark.catalog.listTables(schema)}
+    sinks.erase_everywhere({name: t for name, t in tables.items() if "party_id" in t.columns}, erased, schema)
+    if "dim_holding" in tables:
+        publish(remaining.dim_holding, f"{schema}.dim_holding")
 
 
 def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One CSV per customer with an export request, for each wealth report; reports what was written."""
+    """One CSV per customer with an export request, for each wealth report; returns each one's current file.
+
+    A report without rows for a customer counts as failed, and the customer's earlier file stays current.
+    """
     b = jobs.build_from(spark, base_dir)
     req = feeds.party_requests(spark, base_dir)
     wanted = req.where(sinks.normalize_party("request_kind") == "export").select(
@@ -118,7 +121,7 @@ def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
     ):
         status = sinks.export_parties(report, parties, f"{root}/{name}", order)
         out.append(status.withColumn("report", F.lit(name)).withColumn("location", F.lit(f"{root}/{name}")))
-    return out[0].unionByName(out[1])
+    return sinks.record_exports(out[0].unionByName(out[1]))
 
 
 # ---------------------------------------------------------------- the full build

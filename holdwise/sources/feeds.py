@@ -30,12 +30,13 @@ POSITION_COLUMNS = ENVELOPE_COLUMNS + ("payload_kind", "payload_json")
 TRANSACTION_COLUMNS = ENVELOPE_COLUMNS + ("payload_source", "page", "query_window", "transaction_json")
 
 
-def _strings(names) -> T.StructType:
+def strings(names) -> T.StructType:
+    """A schema of nullable text columns."""
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-POSITIONS_SCHEMA = _strings(POSITION_COLUMNS)
-TRANSACTIONS_SCHEMA = _strings(TRANSACTION_COLUMNS)
+POSITIONS_SCHEMA = strings(POSITION_COLUMNS)
+TRANSACTIONS_SCHEMA = strings(TRANSACTION_COLUMNS)
 
 PARTY_REQUESTS_SCHEMA = T.StructType(
     [
@@ -47,7 +48,7 @@ PARTY_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
-MOVEMENT_CATEGORIES_SCHEMA = _strings(("product_family", "transaction_type", "category"))
+MOVEMENT_CATEGORIES_SCHEMA = strings(("product_family", "transaction_type", "category"))
 
 FEEDS = {
     "positions": ("raw_positions", POSITIONS_SCHEMA),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.functions.columns import ascii_lower, trim_ws
+from holdwise.operators.incremental import upsert
 from holdwise.sources import feeds
 from holdwise.sources.lookups import bounded_broadcast
 from holdwise.sources.workspace import new_version_dir, publish, write_version
@@ -117,9 +118,8 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def export_parties(report: DataFrame, parties: DataFrame, location: str, order: list) -> DataFrame:
     """Write one ordered CSV per requested customer (header, NULL as text) under ``location/party_id=<id>``.
 
-    Returns one row per requested party with its row count and status:
-    'written', or 'empty' when the customer has no rows (nothing is written
-    for it, so a previous export stays in place).
+    Returns one row per requested party with its row count, read from the files,
+    and status: 'written', or 'failed' when the customer has no rows.
     """
     wanted = parties.select("party_id").distinct()
     rows = report.join(bounded_broadcast(wanted), "party_id", "left_semi")
@@ -131,9 +131,25 @@ def export_parties(report: DataFrame, parties: DataFrame, location: str, order:
         .partitionBy("party_id")
         .csv(location)
     )
-    counts = rows.groupBy("party_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    written = feeds.strings([f.name for f in out.schema if f.name != "party_id"] + ["party_id"])
+    files = out.sparkSession.read.schema(written).option("header", True).option("multiLine", True).csv(location)
+    counts = files.groupBy("party_id").agg(F.count(F.lit(1)).alias("n_rows"))
     return wanted.join(counts, "party_id", "left").select(
         "party_id",
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.when(F.col("n_rows") > 0, "written").otherwise("empty").alias("status"),
+        F.when(F.col("n_rows") > 0, "written").otherwise("failed").alias("status"),
     )
+
+
+def record_exports(exports: DataFrame, table: str = "holdwise_export.current_files") -> DataFrame:
+    """Note in ``table`` where each customer's newest file of each report lies.
+
+    ``exports`` is what ``export_parties`` returned, with ``report`` and ``location``.
+    Failed exports leave the table's earlier entry as it is. Returns ``exports``
+    with the current location, NULL for customers who never had a file.
+    """
+    spark, keys = exports.sparkSession, ["report", "party_id"]
+    current = spark.table(table) if spark.catalog.tableExists(table) else None
+    new = exports.where(F.col("status") == "written").select(*keys, "n_rows", "location")
+    current = publish(upsert(current, new, keys), table)
+    return exports.drop("location").join(current.select(*keys, "location"), keys, "left")

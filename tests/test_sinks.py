@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from holdwise.plans.build import Build
+from holdwise.plans.load_jobs import erase_from_build, write_build
 from holdwise.sources import sinks
-from tests.feedrows import fund_balances, positions_df
+from tests.feedrows import fund_balances, fund_detail, positions_df, transaction, transactions_df
 
 
 def _rows(n_parties=6, per_party=40):
@@ -59,7 +61,7 @@ def test_export_writes_one_csv_per_party_with_null_text(spark, scratch_dir):
     loc = os.path.join(scratch_dir, "export")
     status = {r.party_id: r for r in sinks.export_parties(report, parties, loc, [F.col("holding_key")]).collect()}
     assert status["p1"].status == "written" and status["p1"].n_rows == 2
-    assert status["p3"].status == "empty" and status["p3"].n_rows == 0
+    assert status["p3"].status == "failed" and status["p3"].n_rows == 0
     assert not glob.glob(os.path.join(loc, "party_id=p2"))
     (path,) = glob.glob(os.path.join(loc, "party_id=p1", "*.csv"))
     with open(path, newline="") as fh:
@@ -81,3 +83,28 @@ def test_erase_is_idempotent_and_matches_loosely_named_requests(spark):
     twice = sinks.without_parties(once, erased)
     assert {r.party_id for r in once.select("party_id").distinct().collect()} == {"party-00", "party-02"}
     assert once.count() == 6 and twice.count() == 6
+
+
+def test_failed_export_keeps_the_earlier_file(spark):
+    def record(rows):
+        exports = spark.createDataFrame(rows, "party_id string, n_rows long, status string, report string, location string")
+        return {r.party_id: r.location for r in sinks.record_exports(exports, "holdwise_test.current_files").collect()}
+
+    assert record([("p1", 2, "written", "holdings", "first"), ("p2", 0, "failed", "holdings", "first")]) == {"p1": "first", "p2": None}
+    assert record([("p1", 0, "failed", "holdings", "second"), ("p2", 1, "written", "holdings", "second")]) == {"p1": "first", "p2": "second"}
+
+
+def test_erasure_reaches_published_tables(spark):
+    positions, movements = [], []
+    for k, fund in enumerate(("12345678000195", "98765432000110")):
+        who = {"party": f"party-{k}", "account": f"acc-{k}"}
+        positions += [fund_detail(f"s{k}", f"i{k}", fund, **who), fund_balances(f"s{k}", f"i{k}", 2, 10, **who)]
+        movements.append(transaction(f"s{k}", f"i{k}", f"t{k}", **who))
+    feed, moves = positions_df(spark, positions), transactions_df(spark, movements)
+    write_build(Build(feed, moves), schema="erase_test")
+    assert spark.table("erase_test.dim_holding").count() == 2
+    erased = sinks.erased_parties(spark.createDataFrame([("PARTY-0 ", "erase")], "party_id string, request_kind string"))
+    erase_from_build(erased, Build(sinks.without_parties(feed, erased), sinks.without_parties(moves, erased)), "erase_test")
+    for table in ("fct_holdings", "fct_movements"):
+        assert [r.party_id for r in spark.table(f"erase_test.{table}").collect()] == ["party-1"]
+    assert [r.fund_cnpj for r in spark.table("erase_test.dim_holding").collect()] == ["98765432000110"]
