@@ -3,8 +3,9 @@
 Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies counted over the whole corpus. A randomised singular value decomposition
 of these vectors, each pass over them a Spark job, gives a latent space in which every
-window of every document is compared with all passages. Windows with a high cosine
-are candidates. A candidate counts if the longest common subsequence of words covers
+window of every document is compared with the passages. An item is left out of this
+only where none of its rarest words are near, so many of them that it could not pass
+without one. Windows with a high cosine are candidates. A candidate counts if the longest common subsequence of words covers
 most of the item and the words of its answer (its last sentence, if no answer is
 given) are there too.
 """
@@ -33,7 +34,6 @@ class RetrievalSettings:
     stride: int = 8
     dimensions: int = 96
     power_steps: int = 2
-    least_shared: float = 0.7  # of a window's length as a vector, made up by words that the benchmark has
     least_cosine: float = 0.4
     least_common: float = 0.8
     least_answer: float = 0.6
@@ -52,7 +52,7 @@ def _short(codes: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Log inverse document frequency of every word code, over all documents."""
+    """Log inverse document frequency of every word code, over all documents; above zero for words that all of them hold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, n_docs = np.zeros((1 << CODE_BITS) + 1, np.int64), 0
@@ -70,7 +70,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     counts = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros((1 << CODE_BITS) + 1)
     totals[counts["code"]] = counts["n"]
-    return np.log((1 + totals[-1]) / (1 + totals[:-1]))
+    return np.log1p((1 + totals[-1]) / (1 + totals[:-1]))
 
 
 def windows_of(bounds: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,6 +147,36 @@ class BenchmarkIndex:
         self.least_found = [
             len(own) - (1 - self.settings.least_common) * len(words) for own, words in zip(self.vocabularies, self.items, strict=True)
         ]
+        self.sizes = np.array([len(words) for words in self.items], np.int64)
+        telling = [(code, item) for item, words in enumerate(self.items) for code in self._telling(words)]
+        codes, self.told = np.array(sorted(telling), np.int64).reshape(-1, 2).T
+        self.told_from = np.searchsorted(codes, np.arange((1 << CODE_BITS) + 1))
+
+    def _telling(self, words: list[int]) -> set[int]:
+        """Codes of an item's rarest words, one more than it may lack: without any of them too few are left in common."""
+        short = _short(np.array(words, np.uint64))
+        lacking = int((1 - self.settings.least_common) * len(words) + 1e-9)
+        return set(short[np.argsort(-self.weights[short], kind="stable")[: lacking + 1]].tolist())
+
+    def _within_reach(self, short: np.ndarray, bounds: np.ndarray, first: np.ndarray, last: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Ascending ``window * items + item`` for the windows that have a telling word of the item near enough to count."""
+        n = self.told_from[short + 1] - self.told_from[short]
+        places = np.repeat(np.arange(len(short)), n)
+        items = self.told[np.repeat(self.told_from[short] - np.cumsum(n) + n, n) + np.arange(len(places))]
+        row = np.searchsorted(bounds, places, "right") - 1
+        start = np.maximum(np.searchsorted(last, places - self.sizes[items], "right"), np.searchsorted(rows, row))
+        end = np.minimum(np.searchsorted(first, places + self.sizes[items], "right"), np.searchsorted(rows, row, "right"))
+        n = np.maximum(end - start, 0)
+        windows = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.unique(windows * len(self.items) + np.repeat(items, n))
+
+    def _cosines(self, latent: np.ndarray, windows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The highest cosine of each window with a passage of the item beside it."""
+        start, end = np.searchsorted(self.item_of, items), np.searchsorted(self.item_of, items, "right")
+        n = end - start
+        heads = np.cumsum(n) - n
+        passages = np.repeat(start - heads, n) + np.arange(n.sum())
+        return np.maximum.reduceat(np.einsum("ij,ij->i", latent[np.repeat(windows, n)], self.passages[passages]), heads)
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:
         """(row, item, cosine, share of the item in common, share of its answer) of every item found, best window first."""
@@ -154,25 +184,23 @@ class BenchmarkIndex:
         codes, bounds = word_codes(texts)
         first, last, rows = windows_of(bounds, s.window, s.stride)
         short = _short(codes)
-        weight, known = self.weights[short], self.row_of[short]
-        squares = np.concatenate([[0], np.cumsum(weight**2)])
-        hits = np.flatnonzero(known)
-        shared = np.concatenate([[0], np.cumsum(weight[hits] ** 2)])
-        a, b = np.searchsorted(hits, first), np.searchsorted(hits, last)
-        norms = np.sqrt(np.maximum(squares[last] - squares[first], 1e-9))
-        near = np.flatnonzero(np.sqrt(np.maximum(shared[b] - shared[a], 0)) >= s.least_shared * norms)
-        if not len(near) or not len(self.passages):
+        pairs = self._within_reach(short, bounds, first, last, rows)
+        if not len(pairs):
             return []
-        sizes = b[near] - a[near]
-        ends = np.cumsum(sizes)
-        inside = np.repeat(a[near] - ends + sizes, sizes) + np.arange(ends[-1])
-        latent = _unit(np.add.reduceat(self.vectors[known[hits[inside]]], ends - sizes, axis=0))
+        windows, items = np.divmod(pairs, len(self.items))
+        near, place = np.unique(windows, return_inverse=True)
+        sums = np.zeros((len(near), self.vectors.shape[1]), np.float32)
+        for k in range(s.window):
+            at = first[near] + k
+            inside = at < last[near]
+            sums[inside] += self.vectors[self.row_of[short[at[inside]]]]
+        latent = _unit(sums)
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for at in range(0, len(near), 4096):
-            cosines = latent[at : at + 4096] @ self.passages.T
-            for w, p in zip(*np.nonzero(cosines >= s.least_cosine), strict=True):
-                window, item = near[at + w], int(self.item_of[p])
-                key, cosine = (int(rows[window]), item), float(cosines[w, p])
+        for at in range(0, len(pairs), 1 << 14):
+            cosines = self._cosines(latent, place[at : at + (1 << 14)], items[at : at + (1 << 14)])
+            for k in np.flatnonzero(cosines >= s.least_cosine):
+                window, item = windows[at + k], int(items[at + k])
+                key, cosine = (int(rows[window]), item), float(cosines[k])
                 if key in found and found[key][1] == 1.0:
                     continue
                 words, answer = self.items[item], self.answers[item]

@@ -145,6 +145,14 @@ def test_benchmark_matches(spark):
     assert decontamination.without_benchmark(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_benchmark_items_that_many_documents_hold(spark):
+    items = [prose(300 + k, 15) for k in range(12)]
+    texts = [" ".join([prose(k, 43), items[0], prose(1000 + k, 20), *([items[1]] if k % 3 == 0 else []), prose(2000 + k, 30)]) for k in range(90)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_matches(corpus(spark, texts), benchmark).collect()
+    assert sorted((r.item_id, r.doc_id) for r in found) == [*((0, k) for k in range(90)), *((1, k) for k in range(0, 90, 3))]
+
+
 def test_quoted_conversations(spark):
     # made-up mails
     rows = [
