@@ -2,7 +2,8 @@
 
 Quote marks at the head of a line give its level. Each quoted line, normalised and
 hashed, is joined to the first message of the same mailbox that wrote it. The message
-that most first-level lines come from is the parent. Parent links are then followed
+that most first-level lines come from is the parent. If none of them is known, as when
+the direct parent is missing or wrote nothing, the next level that is decides. Parent links are then followed
 in doubling steps to the root, which names the conversation and counts the depth.
 """
 
@@ -30,7 +31,7 @@ def without_quotes(text: Column) -> Column:
 
 
 def parent_links(messages: DataFrame) -> DataFrame:
-    """``message_id`` and ``parent_id`` of each message that quotes an earlier one of its mailbox.
+    """``message_id`` and ``parent_id`` of each message that quotes an earlier one of its mailbox, at any level.
 
     A passage belongs to the first message that wrote it, so a passage which very many
     messages share or quote is one row on that side of the join.
@@ -40,9 +41,9 @@ def parent_links(messages: DataFrame) -> DataFrame:
     lines = lines.filter("line != ''").select("mailbox", "message_id", "sent", "level", F.xxhash64("mailbox", "line").alias("passage"))
     first = F.min(F.struct("sent", "message_id")).alias("origin")
     origins = lines.filter("level = 0").groupBy("passage").agg(first)
-    quoted = lines.filter("level = 1").join(origins, "passage").filter(F.col("origin.sent") < F.col("sent"))
-    votes = quoted.groupBy("message_id", "origin").agg(F.count("*").alias("n"))
-    best = votes.groupBy("message_id").agg(F.max(F.struct("n", "origin.sent", "origin.message_id")).alias("best"))
+    quoted = lines.filter("level > 0").join(origins, "passage").filter(F.col("origin.sent") < F.col("sent"))
+    votes = quoted.groupBy("message_id", "level", "origin").agg(F.count("*").alias("n"))
+    best = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "n", "origin.sent", "origin.message_id")).alias("best"))
     return best.select("message_id", F.col("best.message_id").alias("parent_id"))
 
 

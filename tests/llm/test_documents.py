@@ -173,3 +173,17 @@ def test_quoted_conversations(spark):
         14: (14, None, 0, "Another mailbox."),
         15: (15, None, 0, ""),
     }
+
+
+def test_replies_to_missing_messages_stay_in_their_conversation(spark):
+    # made-up mails; the one that wrote "Lost." is missing, 12 wrote nothing of its own
+    rows = [
+        (1, 10, 1, "ann", "Shall we meet?"),
+        (1, 11, 2, "bob", "> Shall we meet?\nOn Monday."),
+        (1, 12, 3, "ann", "> On Monday."),
+        (1, 13, 4, "bob", ">>> Shall we meet?\n>>> At noon?\n>> On Monday.\nFine."),
+        (1, 14, 5, "eve", ">>> Shall we meet?\n>> Lost.\n> Lost too.\nWhere?"),
+    ]
+    mails = spark.createDataFrame(rows, "mailbox long, message_id long, sent long, role string, text string")
+    found = {r.message_id: (r.conversation_id, r.parent_id) for r in quotations.quoted_conversations(mails).collect()}
+    assert found == {10: (10, None), 11: (10, 10), 12: (10, 11), 13: (10, 11), 14: (10, 10)}
