@@ -138,7 +138,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, all columns, without near-duplicates: the least ``doc_id`` of each group stays, once."""
+    """The documents, all columns, without near-duplicates: the least ``doc_id`` of each group stays, once.
+
+    Of a group in which every ``doc_id`` is null, one row stays.
+    """
+    columns, nameless = docs.columns, not docs.filter("doc_id IS NULL").isEmpty()
+    if nameless:  # rows without an id go by their text, after all others
+        content = F.when(F.isnull("doc_id"), F.sha2(F.coalesce("text", F.lit("")), 256)).alias("content")
+        docs = docs.withColumn("doc_id", F.struct(F.isnull("doc_id").alias("nameless"), F.col("doc_id").alias("id"), content))
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     firsts = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (kept.withColumn("doc_id", F.col("doc_id.id")) if nameless else kept).select(columns)

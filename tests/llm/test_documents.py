@@ -66,6 +66,14 @@ def test_near_duplicate_groups(spark):
     assert len(set(least)) <= len(texts) - 10
 
 
+def test_one_row_stays_of_groups_without_ids(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(None, a), (None, a), (None, a.replace("a", "A")), (None, b), (5, b), (7, b), (None, c), (None, None), (None, ""), (9, prose(4, 60))]
+    kept = near_duplicates.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept)
+    assert found == sorted([(0, a.lower()), (5, b), (0, c), (0, ""), (9, prose(4, 60))])
+
+
 def test_golay_keys_meet_within_three_bits():
     rng, code = np.random.default_rng(1), near_duplicates.GolayCode()
     prints = rng.integers(0, 2**63, 3000, dtype=np.uint64)
