@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdwise.llm import decontamination, near_duplicates, packing, personal_data, quality_model, repeated_strings, repetition_rules, secret_ledger, toxicity
+from holdwise.llm import (
+    collocations,
+    decontamination,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_model,
+    repeated_strings,
+    repetition_rules,
+    secret_ledger,
+    toxicity,
+    web_archives,
+    whitening,
+)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,3 +72,18 @@ def repeated_string_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """What removing repeated strings takes from every document, with a hash of what stays."""
     found = repeated_strings.without_repeats(table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as its archive holds it: in full, or as a revisit of a page with the same content."""
+    return web_archives.archived_pages(table(spark, base_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the principal components of all, each scaled to unit deviation."""
+    return whitening.whitened(table(spark, base_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words cling together most."""
+    return collocations.collocations(table(spark, base_dir, "documents"))
