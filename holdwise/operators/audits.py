@@ -421,7 +421,7 @@ DATE_RULE_FAMILIES = [BANK] * 3 + [CREDIT] * 3 + [TREASURY]
 def contradiction_census(staged_detail: DataFrame) -> DataFrame:
     """Violations of the seven date-order rules per family, zeros included."""
     rules = Q.date_order_rules()
-    counted = staged_detail.agg(*[F.count_if(Q._failed(r)).alias(f"_f{i}") for i, r in enumerate(rules)])
+    counted = staged_detail.agg(*[F.count_if(Q.failed(r)).alias(f"_f{i}") for i, r in enumerate(rules)])
     rows = F.array(
         *[
             F.struct(F.lit(fam).alias("product_family"), F.lit(r.name).alias("rule"), F.col(f"_f{i}").alias("n"))

@@ -68,6 +68,12 @@ FCT_MOVEMENTS = _schema(
 )
 
 
+# Facts are stored by customer, then time.
+CLUSTERED_BY = {
+    "fct_holdings": ("party_id", "snapshot_created_at", "snapshot_id"),
+    "fct_movements": ("party_id", "transaction_date"),
+}
+
 # Column descriptions attached to the published tables in the catalog.
 COLUMN_COMMENTS = {
     "fct_holdings": {

@@ -4,8 +4,7 @@ A rule names the rows it applies to and the condition under which a row
 fails. A failing condition that evaluates to NULL passes, as in SQL tests;
 only not-null rules catch NULLs. ``run_checks`` evaluates every rule of a table
 in a single aggregate and returns one row per rule; ``failing_rows`` explodes
-the failing rule names of each row into a ledger. Error rules stop a build
-through :func:`enforce`; warn rules only fill the ledger.
+the failing rule names of each row into a ledger.
 """
 
 from __future__ import annotations
@@ -46,14 +45,15 @@ class Rule:
 
 
 class QualityGateError(RuntimeError):
-    """Raised when an error-level rule fails; the build stops before publishing."""
+    """Raised when a table breaks an error rule and so is not published."""
 
 
 def _applies(rule: Rule) -> Column:
     return F.lit(True) if rule.applies is None else F.coalesce(rule.applies, F.lit(False))
 
 
-def _failed(rule: Rule) -> Column:
+def failed(rule: Rule) -> Column:
+    """Whether the rule applies to a row and the row breaks it; never NULL."""
     return _applies(rule) & F.coalesce(rule.fails, F.lit(False))
 
 
@@ -62,7 +62,7 @@ def run_checks(df: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
     aggs = []
     for i, r in enumerate(rules):
         aggs.append(F.count_if(_applies(r)).alias(f"_n{i}"))
-        aggs.append(F.count_if(_failed(r)).alias(f"_f{i}"))
+        aggs.append(F.count_if(failed(r)).alias(f"_f{i}"))
     counted = df.agg(*aggs)
     rows = F.array(
         *[
@@ -82,20 +82,11 @@ def run_checks(df: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
 def failing_rows(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
     """Ledger: one row per (row, failing rule) with the ``keep`` columns."""
     names = F.filter(
-        F.array(*[F.when(_failed(r), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull()
+        F.array(*[F.when(failed(r), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull()
     )
     return df.select(*keep, F.explode(names).alias("rule"))
 
 
-def enforce(results: DataFrame) -> None:
-    """Raise when any error-level rule failed. Reads only the small per-rule summary."""
-    bad = results.where((F.col("severity") == ERROR) & F.col("failed")).select("table", "rule", "n_fail")
-    failures = bad.collect()
-    if failures:
-        listed = ", ".join(f"{r.table}.{r.rule}={r.n_fail}" for r in failures)
-        raise QualityGateError(f"error-level rules failed: {listed}")
-
-
 def _family(*families: str) -> Column:
     return F.col("product_family").isin(*families)
 

@@ -11,10 +11,12 @@ lost executor recomputes from those files rather than from the raw feeds.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from holdwise.operators import gates
 from holdwise.operators import holdings as H
 from holdwise.operators import lots as L
 from holdwise.operators import marts as M
@@ -33,13 +35,18 @@ class Build:
         materialize: bool = True,
         materialize_staging: bool = False,
     ):
-        """``materialize_staging`` also writes the three staged tables, for runs that read them more than once."""
+        """``materialize_staging`` also writes the three staged tables, for runs that read them more than once.
+
+        How often their rows break the staging rules is then counted as they are
+        written, and kept in ``staging_failures`` by table and rule.
+        """
         self.raw_positions = raw_positions
         self.raw_transactions = raw_transactions
         self.materialize = materialize
         self.materialize_staging = materialize and materialize_staging
         self._root: str | None = None
         self.stage_locations: dict[str, str] = {}
+        self.staging_failures: dict[str, dict[str, int]] = {}
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a shared stage once and read it back (cutting its lineage), when materializing."""
@@ -53,21 +60,26 @@ class Build:
         self.stage_locations[name] = location
         return spark.read.parquet(location)
 
-    def _staging(self, name: str, df: DataFrame) -> DataFrame:
-        return self._stage(name, df) if self.materialize_staging else df
+    def _staging(self, name: str, df: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+        if not self.materialize_staging:
+            return df
+        counted, totals = gates.observed(df, failures)
+        staged = self._stage(name, counted)
+        self.staging_failures[name] = totals.get
+        return staged
 
     # staging
     @cached_property
     def staged_detail(self) -> DataFrame:
-        return self._staging("staged_detail", S.stage_detail(self.raw_positions))
+        return self._staging("staged_detail", S.stage_detail(self.raw_positions), gates.detail_failures())
 
     @cached_property
     def staged_balances(self) -> DataFrame:
-        return self._staging("staged_balances", S.stage_balances(self.raw_positions))
+        return self._staging("staged_balances", S.stage_balances(self.raw_positions), gates.balances_failures())
 
     @cached_property
     def staged_transactions(self) -> DataFrame:
-        return self._staging("staged_transactions", S.stage_transactions(self.raw_transactions))
+        return self._staging("staged_transactions", S.stage_transactions(self.raw_transactions), gates.transaction_failures())
 
     # lots
     @cached_property

@@ -329,14 +329,6 @@ def fct_holdings_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_from(spark, base_dir).fct_holdings
 
 
-def dim_holding_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_from(spark, base_dir).dim_holding
-
-
-def fct_movements_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_from(spark, base_dir).fct_movements
-
-
 def wealth_holdings_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every customer's current holdings, named and rounded."""
     b = build_from(spark, base_dir)

@@ -9,11 +9,15 @@ lineage for everything downstream.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdwise.operators import gates
 from holdwise.operators import holdings as H
 from holdwise.operators import incremental as I
 from holdwise.operators import marts as M
@@ -24,7 +28,8 @@ from holdwise.plans import jobs
 from holdwise.plans.build import Build
 from holdwise.plans.quality_jobs import CONTRACTS
 from holdwise.sources import feeds, sinks
-from holdwise.sources.workspace import comment_columns, new_version_dir, publish, read_version, run_dir, write_version
+from holdwise.sources.releases import go_live, serving
+from holdwise.sources.workspace import new_version_dir, publish, read_version, run_dir, write_version
 
 BUILD_SCHEMA = "holdwise"
 FRESHNESS_NOW = "2026-07-09 00:00:00"
@@ -79,18 +84,19 @@ def erase_parties(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def erase_from_build(erased: DataFrame, remaining: Build, schema: str = BUILD_SCHEMA) -> None:
-    """Rewrite the tables of a published build, if there is one, without the erased customers.
+    """Release the live tables of a build, if there are any, without the erased customers.
 
     The holdings dimension names no customer but may describe what only an erased
     one held, so it is built anew from the ``remaining`` rows.
     """
     spark = erased.sparkSession
-    if not spark.catalog.databaseExists(schema):
-        return
-    tables = {t.name: spark.table(f"{schema}.{t.name}") for t in spark.catalog.listTables(schema)}
-    sinks.erase_everywhere({name: t for name, t in tables.items() if "party_id" in t.columns}, erased, schema)
-    if "dim_holding" in tables:
-        publish(remaining.dim_holding, f"{schema}.dim_holding")
+    live = {r.table_name: read_version(spark, r.location) for r in serving(spark, schema).collect()}
+    tables = {name: sinks.without_parties(t, erased) for name, t in live.items() if "party_id" in t.columns}
+    if "dim_holding" in live:
+        tables["dim_holding"] = remaining.dim_holding
+    if tables:
+        locations = {name: write_fact(df, name, schema, sinks.files_for(live[name])) for name, df in tables.items()}
+        go_live(spark, schema, new_release(), locations, M.COLUMN_COMMENTS)
 
 
 def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,51 +133,107 @@ def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the full build
 
 
-def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
-    """Materialize the canonical layer and the published tables; returns what was written.
+def new_release() -> str:
+    """A name for a release; later ones sort behind earlier ones."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+@dataclass(frozen=True)
+class Release:
+    """What became of a build: its name, the error rules it broke, and where its tables lie."""
+
+    name: str
+    failed_rules: list[str]
+    locations: dict[str, str]
+
+    @property
+    def went_live(self) -> bool:
+        return not self.failed_rules
+
 
-    Rule results of the staged, canonical and published tables are recorded in an
-    audit table first. If an envelope column holds a NULL or a published table
-    breaks its contract, no table goes live and the earlier versions keep serving;
-    otherwise all three switch. Other rules are warnings here.
+def check_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
+    """Written tables against their output contracts, one row per rule."""
+    checks = [Q.contract_checks(read_version(spark, loc), CONTRACTS[name]) for name, loc in locations.items()]
+    return reduce(DataFrame.unionByName, checks)
+
+
+def write_fact(df: DataFrame, name: str, schema: str, n_files: int = 1) -> str:
+    """Write a published table; facts are clustered by customer, then time, so that reports on one customer skip files."""
+    location = new_version_dir(df.sparkSession, f"{schema}/{name}")
+    if name in M.CLUSTERED_BY:
+        return sinks.write_clustered(df, location, M.CLUSTERED_BY[name], n_files)
+    return write_version(df, location)
+
+
+def release_build(b: Build, schema: str = BUILD_SCHEMA, file_bytes: int = sinks.TARGET_FILE_BYTES) -> Release:
+    """Write the three published tables and serve them together, if no error rule fails.
+
+    Error rules are those of the staged tables (filled envelopes, no differing
+    deliveries of one grain) and the output contracts. All are judged before anything
+    goes live; after a failure, the release before keeps serving. Every rule's count,
+    warnings included, is recorded in ``<schema>_audit.build_checks``.
     """
+    if not b.materialize_staging:
+        raise ValueError("a release needs a build with materialize_staging, which counts its staging failures")
     spark = b.raw_positions.sparkSession
-    # The shared stages are written once by the build itself and read back.
-    lots = b.lots
-    movements = b.movements
-    candidates = {
-        "fct_holdings": M.fct_holdings(H.build_holdings(lots, movements)),
-        "dim_holding": M.dim_holding(lots),
-        "fct_movements": M.fct_movements(movements),
+    lots, movements = b.lots, b.movements
+    tables = {
+        "fct_holdings": (M.fct_holdings(H.build_holdings(lots, movements)), sinks.files_for(lots, file_bytes)),
+        "dim_holding": (M.dim_holding(lots), 1),
+        "fct_movements": (M.fct_movements(movements), sinks.files_for(movements, file_bytes)),
     }
-    locations = {name: write_version(df, new_version_dir(spark, f"{schema}/{name}")) for name, df in candidates.items()}
+    locations = {name: write_fact(df, name, schema, n_files) for name, (df, n_files) in tables.items()}
+    staging = gates.add_up(*b.staging_failures.values(), gates.grain_failures(b.raw_positions, b.raw_transactions))
+    counted = [("staging", rule, gates.SEVERITY[rule], None, n, n > 0) for rule, n in staging.items()]
     checks = [
-        Q.run_checks(b.staged_detail, Q.detail_rules(), "stg_detail"),
-        Q.run_checks(b.staged_balances, Q.balances_rules(), "stg_balances"),
-        Q.run_checks(b.staged_transactions, Q.transaction_rules(), "stg_transactions"),
+        spark.createDataFrame(counted, "table string, rule string, severity string, n_rows bigint, n_fail bigint, failed boolean"),
         Q.run_checks(lots, Q.canonical_lot_rules(), "canonical_lots"),
-        *(Q.contract_checks(read_version(spark, loc), CONTRACTS[name]) for name, loc in locations.items()),
+        check_tables(spark, locations),
     ]
     audit = publish(reduce(DataFrame.unionByName, checks), f"{schema}_audit.build_checks")
-    gates = F.col("table").isin(*locations) | F.col("rule").isin(*(f"{c}_not_null" for c in Q.ENVELOPE_NOT_NULL))
-    fit = audit.where(gates & (F.col("severity") == Q.ERROR) & F.col("failed")).isEmpty()
-    if fit:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-        for name, loc in locations.items():
-            table = f"{schema}.{name}"
-            if spark.catalog.tableExists(table):
-                spark.sql(f"ALTER TABLE {table} SET LOCATION '{loc}'")
-                spark.catalog.refreshTable(table)
-            else:
-                spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{loc}'")
-            comment_columns(spark, table, M.COLUMN_COMMENTS.get(name, {}))
-    status = dict.fromkeys(locations, "published" if fit else "refused") | dict.fromkeys(b.stage_locations, "materialized")
-    summary = [
-        (name, read_version(spark, loc).count(), status[name], loc) for name, loc in (locations | b.stage_locations).items()
-    ]
+    broken = audit.where((F.col("severity") == Q.ERROR) & F.col("failed") & (F.col("table") != "canonical_lots"))
+    failed = sorted({r.rule if r.table == "staging" else "output_contract" for r in broken.select("table", "rule").collect()})
+    release = Release(new_release(), failed, locations)
+    if release.went_live:
+        go_live(spark, schema, release.name, locations, M.COLUMN_COMMENTS)
+    return release
+
+
+def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
+    """Release a build; returns what was written, with each published table's status."""
+    spark, release = b.raw_positions.sparkSession, release_build(b, schema)
+    status = dict.fromkeys(release.locations, "published" if release.went_live else "refused")
+    status |= dict.fromkeys(b.stage_locations, "materialized")
+    locations = release.locations | b.stage_locations
+    summary = [(name, read_version(spark, loc).count(), status[name], loc) for name, loc in locations.items()]
     return spark.createDataFrame(summary, "table string, n_rows bigint, status string, location string")
 
 
+def publish_table(df: DataFrame, name: str, n_files: int = 1, schema: str = BUILD_SCHEMA) -> DataFrame:
+    """Write one published table, check its contract, and serve it beside the live release's other tables.
+
+    Raises :class:`~holdwise.operators.quality.QualityGateError`, with nothing published,
+    if the contract is broken. Returns the table as written.
+    """
+    spark, locations = df.sparkSession, {name: write_fact(df, name, schema, n_files)}
+    broken = check_tables(spark, locations).where((F.col("severity") == Q.ERROR) & F.col("failed")).collect()
+    if broken:
+        raise Q.QualityGateError(f"{name} not published: " + ", ".join(f"{r.rule} ({r.n_fail} rows)" for r in broken))
+    go_live(spark, schema, new_release(), locations, M.COLUMN_COMMENTS)
+    return read_version(spark, locations[name])
+
+
+def fct_movements_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build, check and publish the movements fact; returns it as published."""
+    b = jobs.build_from(spark, base_dir)
+    return publish_table(b.fct_movements, "fct_movements", sinks.files_for(b.movements))
+
+
+def dim_holding_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build, check and publish the holdings dimension; returns it as published."""
+    return publish_table(jobs.build_from(spark, base_dir).dim_holding, "dim_holding")
+
+
 def full_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole build from both raw feeds to the three published tables.
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdwise.functions.columns import EPOCH, YEAR_ONE, CNPJ_PATTERN, ISIN_PATTERN, wall_clock
+from holdwise.operators import gates
 from holdwise.operators import marts as M
 from holdwise.operators import quality as Q
 from holdwise.operators.staging import BANK, CREDIT, TREASURY
 from holdwise.plans.jobs import build_from
 from holdwise.sources import feeds
+from holdwise.sources.workspace import publish
 
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+MOST_TRANSACTION_TYPES = 10_000  # a lookup of a few dozen rows; the rules list its values
 
 
 def envelope_not_null_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,44 +50,24 @@ def envelope_not_null_check(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _grain_text(*cols) -> F.Column:
-    parts = []
-    for c in cols:
-        if c == "ingested_at":
-            parts.append(F.coalesce(F.date_format(F.col(c), TS_TEXT), F.lit("")))
-        else:
-            parts.append(F.coalesce(F.col(c).cast("string"), F.lit("")))
-    return F.concat_ws("|", *parts)
-
-
 def grain_uniqueness_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delivery keys occurring more than once: (kind, sync, id, arrival) for positions, (sync, source, id, transaction) for movements."""
-    b = build_from(spark, base_dir)
-    detail = b.staged_detail.withColumn("kind", F.lit("detail"))
-    balances = b.staged_balances.withColumn("kind", F.lit("balances"))
-    grain = ["snapshot_id", "investment_id", "ingested_at"]
-    pos = (
-        detail.select("kind", *grain)
-        .unionByName(balances.select("kind", *grain))
-        .groupBy("kind", *grain)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-        .select(F.lit("positions").alias("feed"), "kind", _grain_text(*grain).alias("grain_key"), "n_rows")
-    )
-    tgrain = ["snapshot_id", "investment_id", "transaction_id"]
-    txn = (
-        b.staged_transactions.where(F.col("payload_valid"))
-        .groupBy("snapshot_id", "payload_source", "investment_id", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-        .select(
-            F.lit("transactions").alias("feed"),
-            F.col("payload_source").alias("kind"),
-            _grain_text(*tgrain).alias("grain_key"),
-            "n_rows",
+    """Delivery keys occurring more than once: an error where the raw rows differ, a warning where one is repeated."""
+    parts = []
+    for feed, grains, key in (
+        ("positions", gates.position_grains(feeds.raw_positions(spark, base_dir)), ["snapshot_id", "investment_id", "ingested_at"]),
+        ("transactions", gates.transaction_grains(feeds.raw_transactions(spark, base_dir)), ["snapshot_id", "investment_id", "transaction_id"]),
+    ):
+        text = [F.date_format(c, TS_TEXT) if c == "ingested_at" else F.col(c) for c in key]
+        parts.append(
+            grains.where("n_rows > 1").select(
+                F.lit(feed).alias("feed"),
+                "kind",
+                F.concat_ws("|", *[F.coalesce(t, F.lit("")) for t in text]).alias("grain_key"),
+                "n_rows",
+                F.when(F.col("alike"), Q.WARN).otherwise(Q.ERROR).alias("severity"),
+            )
         )
-    )
-    return pos.unionByName(txn)
+    return parts[0].unionByName(parts[1])
 
 
 def redelivery_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,39 +189,33 @@ def accepted_values_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def staging_quality_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All staging rules, one pass per staged table: counts per rule and whether it failed.
+def staging_quality_run(spark: SparkSession, base_dir: str, schema: str = "holdwise_audit") -> DataFrame:
+    """Failures of every staging rule, zeros included; builds that break an error rule are not released.
 
-    Grain uniqueness (error) is counted from one grouping per feed. Use
-    :func:`holdwise.operators.quality.enforce` on the result to stop a build.
+    One pass over each staged table lists the rows that break warning rules, in
+    ``<schema>.staging_ledger``, and counts all failures on its way. The counts are kept
+    in ``<schema>.staging_rules``, whatever they are.
     """
     b = build_from(spark, base_dir)
-    out = (
-        Q.run_checks(b.staged_detail, Q.detail_rules(), "stg_detail")
-        .unionByName(Q.run_checks(b.staged_balances, Q.balances_rules(), "stg_balances"))
-        .unionByName(Q.run_checks(b.staged_transactions, Q.transaction_rules(), "stg_transactions"))
-    )
-    for table, df, grain in (
-        ("stg_detail", b.staged_detail, ["snapshot_id", "investment_id", "ingested_at"]),
-        ("stg_balances", b.staged_balances, ["snapshot_id", "investment_id", "ingested_at"]),
-        (
-            "stg_transactions",
-            b.staged_transactions.where(F.col("payload_valid")),
-            ["snapshot_id", "payload_source", "investment_id", "transaction_id"],
-        ),
+    known = feeds.movement_categories(spark, base_dir).limit(MOST_TRANSACTION_TYPES + 1).collect()
+    if len(known) > MOST_TRANSACTION_TYPES:
+        raise ValueError(f"more than {MOST_TRANSACTION_TYPES} transaction types")
+    types: dict[str, list[str]] = {}
+    for row in known:
+        types.setdefault(row.product_family, []).append(row.transaction_type)
+    ledgers, totals = [], []
+    for table, staged, failures in (
+        ("stg_detail", b.staged_detail, gates.detail_failures()),
+        ("stg_balances", b.staged_balances, gates.balances_failures()),
+        ("stg_transactions", b.staged_transactions, gates.transaction_failures(types)),
     ):
-        dup = Q.grain_duplicates(df, grain).agg(F.coalesce(F.sum(F.col("n_rows") - 1), F.lit(0)).alias("n"))
-        out = out.unionByName(
-            dup.select(
-                F.lit(table).alias("table"),
-                F.lit("grain_unique").alias("rule"),
-                F.lit(Q.ERROR).alias("severity"),
-                F.lit(None).cast("bigint").alias("n_rows"),
-                F.col("n").cast("bigint").alias("n_fail"),
-                (F.col("n") > 0).alias("failed"),
-            )
-        )
-    return out
+        counted, total = gates.observed(staged, failures)
+        ledgers.append(gates.failing_rows(counted, failures, table))
+        totals.append(total)
+    publish(ledgers[0].unionByName(ledgers[1]).unionByName(ledgers[2]), f"{schema}.staging_ledger")
+    counts = gates.add_up(*[t.get for t in totals], gates.grain_failures(b.raw_positions, b.raw_transactions))
+    rows = [(rule, gates.SEVERITY[rule], n) for rule, n in counts.items()]
+    return publish(spark.createDataFrame(rows, "rule string, severity string, n_fail bigint").coalesce(1), f"{schema}.staging_rules")
 
 
 def staging_warn_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,7 +237,7 @@ def staging_warn_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repaired_lots_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Error rules on canonical lots after repair; any failure stops a build."""
+    """What canonical lots must hold after repair, and how many of them don't."""
     lots = build_from(spark, base_dir).lots
     return Q.run_checks(lots, Q.canonical_lot_rules(), "canonical_lots")
 

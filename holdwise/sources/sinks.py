@@ -42,6 +42,11 @@ def input_bytes(df: DataFrame) -> int:
 CLUSTER_KEYS = ("party_id", "snapshot_created_at", "snapshot_id")
 
 
+def files_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files of about ``target_bytes`` hold what ``df`` scans."""
+    return max(1, math.ceil(input_bytes(df) / target_bytes))
+
+
 def write_clustered(df: DataFrame, location: str, by=CLUSTER_KEYS, n_files: int = 1) -> str:
     """Range-partition on ``by`` (NULLs last) into ``n_files`` files, each sorted, so min/max statistics skip files.
 
@@ -61,9 +66,8 @@ def compact(df: DataFrame, table: str, target_bytes: int = TARGET_FILE_BYTES, by
     complete. Rows are unchanged.
     """
     spark = df.sparkSession
-    n_files = max(1, math.ceil(input_bytes(df) / target_bytes))
     location = new_version_dir(spark, table.replace(".", "/"))
-    write_clustered(df, location, by, n_files)
+    write_clustered(df, location, by, files_for(df, target_bytes))
     schema, _, _ = table.rpartition(".")
     if schema:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")

@@ -11,11 +11,47 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_recorders: list[list[str]] = []
+
+
+@contextmanager
+def recorded_folders() -> Iterator[list[str]]:
+    """Lists every folder that this process makes while the context is open.
+
+    What a run may remove afterwards is what it has listed itself.
+    """
+    made: list[str] = []
+    _recorders.append(made)
+    try:
+        yield made
+    finally:
+        _recorders.remove(made)
+
+
+def _record(location: str) -> str:
+    for made in _recorders:
+        made.append(location)
+    return location
+
+
+def remove_folders(spark: SparkSession, made: list[str], keep: set[str]) -> list[str]:
+    """Removes the recorded folders in ``made`` that neither are nor hold one in ``keep``; returns the rest."""
+    conf, left = spark.sparkContext._jsc.hadoopConfiguration(), []
+    for location in made:
+        if any(k == location or k.startswith(location + "/") for k in keep):
+            left.append(location)
+            continue
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(conf).delete(path, True)
+    return left
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -39,12 +75,12 @@ def work_root(spark: SparkSession) -> str:
 
 def new_version_dir(spark: SparkSession, table: str) -> str:
     """A fresh folder for one written version of ``table``."""
-    return f"{work_root(spark)}/{table}/v-{uuid.uuid4().hex}"
+    return _record(f"{work_root(spark)}/{table}/v-{uuid.uuid4().hex}")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job (its private tables and stream checkpoints)."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+    return _record(f"{work_root(spark)}/{name}-{uuid.uuid4().hex}")
 
 
 def write_version(df: DataFrame, location: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -77,12 +113,5 @@ def publish(df: DataFrame, table: str, location: str | None = None, comment: str
     return spark.table(table)
 
 
-def comment_columns(spark: SparkSession, table: str, comments: dict[str, str]) -> None:
-    """Attach descriptions to a catalog table's columns."""
-    for column, text in comments.items():
-        safe = text.replace("'", "")
-        spark.sql(f"ALTER TABLE {table} ALTER COLUMN {column} COMMENT '{safe}'")
-
-
 def read_version(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)

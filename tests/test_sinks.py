@@ -101,7 +101,7 @@ def test_erasure_reaches_published_tables(spark):
         positions += [fund_detail(f"s{k}", f"i{k}", fund, **who), fund_balances(f"s{k}", f"i{k}", 2, 10, **who)]
         movements.append(transaction(f"s{k}", f"i{k}", f"t{k}", **who))
     feed, moves = positions_df(spark, positions), transactions_df(spark, movements)
-    write_build(Build(feed, moves), schema="erase_test")
+    write_build(Build(feed, moves, materialize_staging=True), schema="erase_test")
     assert spark.table("erase_test.dim_holding").count() == 2
     erased = sinks.erased_parties(spark.createDataFrame([("PARTY-0 ", "erase")], "party_id string, request_kind string"))
     erase_from_build(erased, Build(sinks.without_parties(feed, erased), sinks.without_parties(moves, erased)), "erase_test")
