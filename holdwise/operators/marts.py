@@ -7,7 +7,7 @@ projection with casts, so a changed expression cannot change a column type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,12 +208,14 @@ def fct_movements(survivors: DataFrame) -> DataFrame:
     return conform(survivors.withColumn("data_quality_flags", flags), FCT_MOVEMENTS)
 
 
-def latest_sync_rows(fct: DataFrame) -> DataFrame:
-    """Rows of each account's latest sync per family (a family missing from the newest sync keeps its last one)."""
-    w = Window.partitionBy("account_id", "product_family").orderBy(
-        F.col("snapshot_created_at").desc(), F.col("snapshot_id").desc()
-    )
-    return fct.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+def latest_sync_rows(rows: DataFrame) -> DataFrame:
+    """Rows of each account's latest sync per family (a family missing from the newest sync keeps its last one).
+
+    The latest syncs come from an aggregate, so history is neither sorted nor kept by account.
+    """
+    series, sync = ["account_id", "product_family"], F.struct("snapshot_created_at", "snapshot_id")
+    latest = rows.groupBy(*series).agg(F.max(sync).alias("_latest"))
+    return rows.join(latest, series).where(sync == F.col("_latest")).drop("_latest")
 
 
 def _scoped(df: DataFrame, parties: DataFrame | None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.functions.columns import MEASURE, MONEY
+from holdwise.operators.marts import latest_sync_rows
 
 
 def month_ends(start: date, end: date) -> list[date]:
@@ -132,3 +133,26 @@ def quarantine_triage(lots: DataFrame, movements: DataFrame) -> DataFrame:
             "moved_ids",
         )
     )
+
+
+def position_gains(lots: DataFrame) -> DataFrame:
+    """What each current holding cost, has gained, owes in income tax and has blocked.
+
+    A lot's cost is its reported quantity at its purchase price; funds and equities have
+    none. The gain covers only lots with both a cost and a gross amount, so a missing cost
+    never looks like a profit. Only admitted lots of each account's latest sync count.
+    """
+    cost = F.col("quantity").cast("double") * F.col("purchase_unit_price").cast("double")
+    rounded = lambda value, name: F.round(F.sum(value), 2).alias(name)
+    return (
+        latest_sync_rows(lots.where("admission = 'admit'"))
+        .groupBy("account_id", "product_family", "holding_key")
+        .agg(
+            F.min("party_id").alias("party_id"),
+            rounded(cost, "cost_amount"),
+            rounded(F.col("gross_amount").cast("double") - cost, "gain_amount"),
+            rounded(F.col("income_tax").cast("double"), "income_tax"),
+            rounded(F.col("blocked_amount").cast("double"), "blocked_amount"),
+        )
+        .select("party_id", "account_id", "product_family", "holding_key", "cost_amount", "gain_amount", "income_tax", "blocked_amount")
+    )

@@ -85,7 +85,7 @@ BALANCES_FIELDS = (
     "preFixedRate:string,postFixedIndexerPercentage:string,"
     f"closingPrice:{_MONEY},quotaGrossPriceValue:{_MONEY},updatedUnitPrice:{_MONEY},grossAmount:{_MONEY},"
     f"netAmount:{_MONEY},incomeTax:{_MONEY},incomeTaxProvision:{_MONEY},financialTransactionTax:{_MONEY},"
-    f"financialTransactionTaxProvision:{_MONEY}"
+    f"financialTransactionTaxProvision:{_MONEY},purchaseUnitPrice:{_MONEY},blockedBalance:{_MONEY},blockedAmount:{_MONEY}"
 )
 
 # Fields read from a movement, at the JSON root.
@@ -179,6 +179,8 @@ def stage_balances(raw_positions: DataFrame) -> DataFrame:
         ).alias("reference_date"),
         text_decimal(f("preFixedRate"), RATE).alias("pre_fixed_rate"),
         text_decimal(f("postFixedIndexerPercentage"), RATE).alias("post_fixed_indexer_percentage"),
+        F.when(~funds & ~variable, text_decimal(f("purchaseUnitPrice.amount"))).alias("purchase_unit_price"),
+        text_decimal(F.when(funds, f("blockedAmount.amount")).otherwise(f("blockedBalance.amount"))).alias("blocked_amount"),
     )
 
 

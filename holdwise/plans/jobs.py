@@ -361,3 +361,8 @@ def quarantine_triage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined duplicates with what could settle them: redemptions, and the account's next sync."""
     b = build_from(spark, base_dir)
     return P.quarantine_triage(b.lots, b.movements)
+
+
+def position_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost, gain, income tax and blocked amount of every current holding."""
+    return P.position_gains(build_from(spark, base_dir).lots)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from holdwise.operators import gates
 from holdwise.operators import holdings as H
 from holdwise.operators import incremental as I
+from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
 from holdwise.operators import quality as Q
@@ -28,12 +29,35 @@ from holdwise.plans import jobs
 from holdwise.plans.build import Build
 from holdwise.plans.quality_jobs import CONTRACTS
 from holdwise.sources import feeds, sinks
-from holdwise.sources.releases import go_live, serving
-from holdwise.sources.workspace import new_version_dir, publish, read_version, run_dir, write_version
+from holdwise.sources.buckets import read_buckets, upsert_buckets
+from holdwise.sources.releases import go_live, serving, withdraw_earlier
+from holdwise.sources.workspace import (
+    new_version_dir,
+    publish,
+    read_version,
+    recorded_folders,
+    remove_folders,
+    run_dir,
+    write_version,
+)
 
 BUILD_SCHEMA = "holdwise"
 FRESHNESS_NOW = "2026-07-09 00:00:00"
 
+CANONICAL_LOT_OUTPUT = [
+    "snapshot_id",
+    "investment_id",
+    "account_id",
+    "product_family",
+    "ingested_at",
+    "natural_key",
+    "admission",
+    "quantity",
+    "gross_amount",
+    "net_amount",
+    "flags",
+]
+
 CANONICAL_TXN_OUTPUT = [
     "product_family",
     "transaction_id",
@@ -99,6 +123,57 @@ def erase_from_build(erased: DataFrame, remaining: Build, schema: str = BUILD_SC
         go_live(spark, schema, new_release(), locations, M.COLUMN_COMMENTS)
 
 
+CANONICAL_STAGES = ("canonical_lots", "canonical_transactions", "movements")
+
+
+def purge_parties(requests: DataFrame, schema: str, earlier: list[str], build: Build) -> DataFrame:
+    """Leave no row of erased customers in what this run has stored; returns one receipt per customer.
+
+    ``build`` has been released in ``schema`` from the feeds stored in ``<schema>_raw``, and
+    ``earlier`` lists every folder written until then. Feeds, canonical tables and the live
+    release are written anew without the customers, then all earlier folders are removed.
+    ``n_left`` is counted by reading all folders that are there afterwards.
+    """
+    spark = requests.sparkSession
+    erased = sinks.erased_parties(requests)
+    wanted = requests.where(sinks.normalize_party("request_kind") == "erase").groupBy(sinks.normalize_party("party_id").alias("party_key")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.min("requested_at").alias("first_requested_at")
+    )
+    per_party = lambda df, name: df.groupBy(sinks.normalize_party("party_id").alias("party_key")).agg(F.count(F.lit(1)).alias(name))
+    receipts = wanted.join(per_party(build.raw_positions, "n_positions"), "party_key", "left").join(
+        per_party(build.raw_transactions, "n_transactions"), "party_key", "left"
+    )
+    counted = read_version(spark, write_version(receipts, new_version_dir(spark, f"{schema}/receipts")))
+
+    with recorded_folders() as written:
+        feeds_left = sinks.erase_everywhere({"raw_positions": build.raw_positions, "raw_transactions": build.raw_transactions}, erased, f"{schema}_raw")
+        stages = {name: read_version(spark, build.stage_locations[name]) for name in CANONICAL_STAGES}
+        canonical = sinks.erase_everywhere(stages, erased, f"{schema}_canonical")
+        remaining = Build(feeds_left["raw_positions"], feeds_left["raw_transactions"])
+        remaining.lots = canonical["canonical_lots"]  # judged account by account, so the others' lots stay as they were
+        erase_from_build(erased, remaining, schema)
+        publish(spark.table(f"{schema}_audit.build_checks"), f"{schema}_audit.build_checks")
+    withdraw_earlier(spark, schema)
+    there = remove_folders(spark, earlier) + written
+
+    tables = [t for t in (read_version(spark, location) for location in there) if "party_id" in t.columns]
+    left = per_party(reduce(DataFrame.unionByName, [t.select("party_id") for t in tables]), "n_left")
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return counted.join(left, "party_key", "left").select(
+        "party_key", "n_requests", "first_requested_at", zero("n_positions"), zero("n_transactions"), zero("n_left")
+    )
+
+
+def purge_erased_parties(spark: SparkSession, base_dir: str, schema: str = "holdwise_purge") -> DataFrame:
+    """Load and build the feeds, then purge every customer with an erase request from all that was stored."""
+    with recorded_folders() as earlier:
+        for name in ("raw_positions", "raw_transactions"):
+            sinks.load_raw(spark, base_dir, name, f"{schema}_raw")
+        b = Build(spark.table(f"{schema}_raw.raw_positions"), spark.table(f"{schema}_raw.raw_transactions"), materialize_staging=True)
+        release_build(b, schema)
+    return purge_parties(feeds.party_requests(spark, base_dir), schema, earlier, b)
+
+
 def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """One CSV per customer with an export request, for each wealth report; returns each one's current file.
 
@@ -246,32 +321,45 @@ def full_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_build(b)
 
 
-# ---------------------------------------------------------------- incremental canonical transactions
+# ---------------------------------------------------------------- incremental canonical tables
 
 
 def canonical_from(raw_transactions: DataFrame) -> DataFrame:
     return MV.canonical_transactions(stage_transactions(raw_transactions))
 
 
-def refresh_transactions(raw_transactions: DataFrame, target_location: str | None, since=None) -> str:
-    """One incremental run of the canonical transactions table; returns the new version's location.
+def _boundary(spark: SparkSession, version: str | None, since=None):
+    """Arrivals from when on a run reads: ``since`` for a backfill, else the target's newest; None for an absent or empty target."""
+    newest = I.watermark(read_buckets(spark, version)) if version else None
+    return newest if since is None or newest is None else since
+
+
+def refresh_transactions(raw_transactions: DataFrame, version: str | None, since=None) -> str:
+    """One incremental run of the canonical transactions table; returns the new version.
 
     Rows at or after the target's greatest arrival (or ``since``, a backfill
     boundary) are re-judged and replace target rows by (family, transaction
-    id). The result is written to a new folder; the old version is never
-    overwritten while it is being read.
+    id). Only buckets that change are written; see :mod:`holdwise.sources.buckets`.
     """
     spark = raw_transactions.sparkSession
-    target = read_version(spark, target_location) if target_location else None
-    boundary = since if since is not None else I.watermark(target)
-    if target is not None and boundary is None:
-        target = None  # an empty target is a full load
+    boundary = _boundary(spark, version, since)
     changes = canonical_from(I.new_arrivals(raw_transactions, boundary))
-    result = I.upsert(target, changes, MV.TXN_KEY)
-    return write_version(result, new_version_dir(spark, "canonical_transactions"))
+    return upsert_buckets(spark, version if boundary is not None else None, changes, MV.TXN_KEY, "canonical_transactions")
 
 
 def rebuild_transactions(raw_transactions: DataFrame) -> str:
     """Full mode: the canonical transactions table rebuilt from every row."""
-    spark = raw_transactions.sparkSession
-    return write_version(canonical_from(raw_transactions), new_version_dir(spark, "canonical_transactions"))
+    return refresh_transactions(raw_transactions, None)
+
+
+def refresh_lots(raw_positions: DataFrame, version: str | None, since=None) -> str:
+    """One incremental run of the canonical lots table; returns the new version.
+
+    Every sync with a row at or after the target's greatest arrival (or ``since``) is
+    read whole and judged anew, since a late lot can change the verdict on its siblings.
+    Its lots replace the stored ones. An absent or empty target is loaded in full.
+    """
+    spark = raw_positions.sparkSession
+    boundary = _boundary(spark, version, since)
+    changes = L.resolve_lots(I.touched_snapshots(raw_positions, boundary))
+    return upsert_buckets(spark, version if boundary is not None else None, changes, L.LOT_KEY, "canonical_lots")

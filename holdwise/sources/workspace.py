@@ -41,15 +41,14 @@ def _record(location: str) -> str:
     return location
 
 
-def remove_folders(spark: SparkSession, made: list[str], keep: set[str]) -> list[str]:
-    """Removes the recorded folders in ``made`` that neither are nor hold one in ``keep``; returns the rest."""
+def remove_folders(spark: SparkSession, made: list[str]) -> list[str]:
+    """Removes folders that this run has recorded; returns those that could not be removed."""
     conf, left = spark.sparkContext._jsc.hadoopConfiguration(), []
     for location in made:
-        if any(k == location or k.startswith(location + "/") for k in keep):
-            left.append(location)
-            continue
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-        path.getFileSystem(conf).delete(path, True)
+        files = path.getFileSystem(conf)
+        if files.exists(path) and not files.delete(path, True):
+            left.append(location)
     return left
 
 

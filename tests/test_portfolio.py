@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from holdwise.operators.portfolio import month_ends, portfolio_exposure, quarantine_triage, tax_statement
+from holdwise.operators.portfolio import month_ends, portfolio_exposure, position_gains, quarantine_triage, tax_statement
 from holdwise.plans.build import Build
 from tests.feedrows import positions_df, transaction, transactions_df
 
@@ -74,3 +74,17 @@ def test_quarantined_lots_and_the_next_sync(spark):
         ("s2", "gone"): (["c"], [1], 0, "gone", []),
         ("s3", "late"): (["d"], [1], 0, "pending", []),
     }
+
+
+def test_position_gains(spark):
+    schema = "party_id string, account_id string, product_family string, holding_key string, snapshot_id string, snapshot_created_at timestamp_ntz, admission string, quantity decimal(25,10), purchase_unit_price decimal(25,10), gross_amount decimal(25,10), income_tax decimal(25,10), blocked_amount decimal(25,10)"
+    row = lambda sync, key, verdict, *amounts: ("p", "a", "bank_fixed_incomes", key, sync, datetime(2026, 5, int(sync)), verdict, *[None if x is None else Decimal(x) for x in amounts])
+    rows = [
+        row("1", "k1", "admit", 9, 9, 900, 9, 9),  # an earlier sync
+        row("2", "k1", "admit", 10, 5, 40, 1, None),  # a loss
+        row("2", "k1", "admit", 10, None, 70, 2, None),  # its cost is unknown: no gain from it
+        row("2", "k1", "quarantine", 10, 5, 500, 50, 50),
+        row("2", "k2", "admit", None, 5, 70, None, 3),
+    ]
+    found = {r.holding_key: tuple(r)[4:] for r in position_gains(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {"k1": (50.0, -10.0, 3.0, None), "k2": (None, None, None, 3.0)}

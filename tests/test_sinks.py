@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from holdwise.plans.build import Build
-from holdwise.plans.load_jobs import erase_from_build, write_build
+from holdwise.plans.load_jobs import erase_from_build, purge_erased_parties, write_build
 from holdwise.sources import sinks
+from holdwise.sources.workspace import work_root
 from tests.feedrows import fund_balances, fund_detail, positions_df, transaction, transactions_df
 
 
@@ -108,3 +109,28 @@ def test_erasure_reaches_published_tables(spark):
     for table in ("fct_holdings", "fct_movements"):
         assert [r.party_id for r in spark.table(f"erase_test.{table}").collect()] == ["party-1"]
     assert [r.fund_cnpj for r in spark.table("erase_test.dim_holding").collect()] == ["98765432000110"]
+
+
+def test_purged_parties_leave_no_row_behind(spark, scratch_dir):
+    positions, movements = [], []
+    for k, fund in enumerate(("12345678000195", "98765432000110", "98765432000110")):
+        who = {"party": f"party-{k}", "account": f"acc-{k}"}
+        positions += [fund_detail(f"s{k}", f"i{k}", fund, **who), fund_balances(f"s{k}", f"i{k}", 2, 10, **who)]
+        movements.append(transaction(f"s{k}", f"i{k}", f"t{k}", **who))
+    positions_df(spark, positions + positions[:1]).write.parquet(f"{scratch_dir}/raw_positions.parquet")
+    transactions_df(spark, movements).write.parquet(f"{scratch_dir}/raw_transactions.parquet")
+    # made-up requests
+    requests = [(1, " PARTY-0", "Erase "), (2, "party-0", "erase"), (3, "nobody", "erase"), (4, "party-1", "export")]
+    spark.createDataFrame(requests, "request_id long, party_id string, request_kind string").selectExpr(
+        "*", "timestamp_ntz'2026-06-01 00:00:00' + make_dt_interval(request_id) AS requested_at", "'' AS note"
+    ).write.parquet(f"{scratch_dir}/party_requests.parquet")
+    receipts = {r.party_key: (r.n_requests, r.first_requested_at.day, r.n_positions, r.n_transactions, r.n_left) for r in purge_erased_parties(spark, scratch_dir, "purge_test").collect()}
+    assert receipts == {"party-0": (2, 2, 3, 1, 0), "nobody": (1, 4, 0, 0, 0)}
+    for table in ("raw.raw_positions", "raw.raw_transactions", "canonical.canonical_lots", "canonical.movements"):
+        assert {r.party_id for r in spark.table(f"purge_test_{table}").select("party_id").collect()} == {"party-1", "party-2"}
+    assert {r.party_id for r in spark.table("purge_test.fct_holdings").collect()} == {"party-1", "party-2"}
+    assert [r.fund_cnpj for r in spark.table("purge_test.dim_holding").collect()] == ["98765432000110"]
+    root = work_root(spark).removeprefix("file:")
+    for folder, _, files in os.walk(root):
+        if "purge_test" in folder and any(f.endswith(".parquet") for f in files):
+            assert b"party-0" not in b"".join(open(os.path.join(folder, f), "rb").read() for f in files if "receipts" not in folder)
