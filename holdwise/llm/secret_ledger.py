@@ -8,6 +8,7 @@ content. All work is done by built-in column functions.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,6 @@ RULES = (
     SecretRule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}", "eyJ"),
 )
-# Findings in the ledger are kept by this name; change it with the rules.
-RULE_SET = "2"
 
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
@@ -69,22 +68,27 @@ def rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     return F.when(text.rlike(rule.hint), spans).otherwise(none)
 
 
-def scan(contents: DataFrame, rules: tuple[SecretRule, ...] = RULES, rule_set: str = RULE_SET) -> DataFrame:
+def rule_set_name(rules: tuple[SecretRule, ...]) -> str:
+    """The name under which the ledger keeps what these rules find; it changes with any of them."""
+    return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
+
+
+def scan(contents: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """``blob``, ``rule_set`` and the sorted ``spans`` of all rules for each content (``blob``, ``text``)."""
     found = F.concat(*(rule_spans(F.col("text"), rule, rank) for rank, rule in enumerate(rules)))
-    return contents.select("blob", F.lit(rule_set).alias("rule_set"), F.array_sort(found).alias("spans"))
+    return contents.select("blob", F.lit(rule_set_name(rules)).alias("rule_set"), F.array_sort(found).alias("spans"))
 
 
-def scan_versions(
-    versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = RULES, rule_set: str = RULE_SET
-) -> DataFrame:
+def scan_versions(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Bring the ledger folder up to date with ``versions`` and return each version with its ``spans``.
 
     ``versions`` has ``text`` and any columns that name a version, such as a path
     and a commit; they are returned beside ``blob`` and ``spans``. A null text counts
     as empty. Repeated versions are all returned. The ledger may not exist yet; a run
-    that finds nothing new appends nothing.
+    that finds nothing new appends nothing. Two runs at once may both append a content;
+    it then counts once.
     """
+    rule_set = rule_set_name(rules)
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
     addressed = versions.withColumns({"text": text, "blob": F.unhex(F.sha2(text, 256))})
@@ -92,8 +96,8 @@ def scan_versions(
     known = _ledger(spark, ledger)
     if known is not None:
         contents = contents.join(known.filter(F.col("rule_set") == rule_set), "blob", "left_anti")
-    scan(contents, rules, rule_set).write.mode("append").parquet(ledger)
-    findings = _ledger(spark, ledger).filter(F.col("rule_set") == rule_set).select("blob", "spans")
+    scan(contents, rules).write.mode("append").parquet(ledger)
+    findings = _ledger(spark, ledger).filter(F.col("rule_set") == rule_set).groupBy("blob").agg(F.first("spans").alias("spans"))
     return addressed.drop("text").join(findings, "blob")
 
 

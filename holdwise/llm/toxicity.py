@@ -135,8 +135,7 @@ class LexiconAutomaton:
 
 FEATURES = ("exact", "misspelled", "quoted", "hits_per_word")
 _QUOTES = np.array([ord(q) for q in "\"“”„«»"], np.uint32)
-_LETTER = np.zeros(0x250, bool)
-_LETTER[[c for c in range(0x250) if chr(c).isalpha()]] = True
+_LETTER = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool)  # as in the lexicon's words
 
 
 def context_features(texts: pa.Array, automaton: LexiconAutomaton, reporting: tuple[str, ...] = REPORTING) -> np.ndarray:
@@ -145,7 +144,7 @@ def context_features(texts: pa.Array, automaton: LexiconAutomaton, reporting: tu
     sizes = np.array([len(t) for t in lowered], np.int64)
     offsets = np.concatenate([[0], np.cumsum(sizes + 1)])
     letters = np.frombuffer(" ".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    inside = _LETTER[np.minimum(letters, len(_LETTER) - 1)] | (letters >= len(_LETTER))
+    inside = _LETTER[letters]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     verdict = automaton.match(letters, starts, ends)

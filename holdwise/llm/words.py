@@ -22,8 +22,9 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 # Text bytes handled at once in a task; longer documents come alone.
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_BYTE_CODES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64)
+_PRIMES = (2**31 - 1, 2**31 - 19)
+_BASES = (1_532_489_203, 874_120_391)
+_BYTE_CODES = np.random.default_rng(20240601).integers(1, 2**31 - 19, 256, dtype=np.uint64)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES):
@@ -57,25 +58,40 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def _powers(base: int, prime: int, size: int) -> np.ndarray:
+    """Powers of ``base`` modulo ``prime``, from zero on."""
+    found = np.ones(1, np.uint64)
+    while len(found) < size:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)])
+    return found
+
+
 class RollingHash:
-    """64-bit hashes of any substrings of one buffer, from sums of weighted byte codes modulo 2**64."""
+    """62-bit hashes of any substrings of one buffer, from sums of weighted byte codes modulo two primes.
+
+    Modulo a power of two, some texts of two letters collide whatever the weights are.
+    """
 
-    _powers = np.ones(1, np.uint64)
-    _inverse = np.ones(1, np.uint64)
+    _tables: list[tuple[np.ndarray, np.ndarray]] = []
 
     def __init__(self, data: np.ndarray):
-        if len(self._powers) <= len(data):
+        if not self._tables or len(self._tables[0][0]) <= len(data):
             size = max(len(data) + 1, 2 * SLICE_BYTES)
-            steps = np.full(size, _BASE, np.uint64)
-            steps[0] = 1
-            RollingHash._powers = np.cumprod(steps, dtype=np.uint64)
-            steps[1:] = pow(_BASE, -1, 2**64)
-            RollingHash._inverse = np.cumprod(steps, dtype=np.uint64)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * self._powers[: len(data)], dtype=np.uint64, out=self.sums[1:])
+            RollingHash._tables = [
+                (_powers(base, prime, size), _powers(pow(base, -1, prime), prime, size)) for base, prime in zip(_BASES, _PRIMES)
+            ]
+        codes, self.sums = _BYTE_CODES[data], []
+        for prime, (powers, _) in zip(_PRIMES, self._tables):
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(codes * powers[: len(data)] % np.uint64(prime), out=sums[1:])  # below 2**64 for 8 GB of text
+            self.sums.append(sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mix((self.sums[ends] - self.sums[starts]) * self._inverse[starts])
+        result = np.zeros(len(starts), np.uint64)
+        for prime, sums, (_, inverse) in zip(_PRIMES, self.sums, self._tables):
+            part = (sums[ends] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime)
+            result = result << np.uint64(31) | part
+        return _mix(result)
 
 
 @dataclass

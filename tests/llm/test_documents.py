@@ -9,7 +9,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from holdwise.llm import decontamination, near_duplicates, packing, quality_model, quotations, repetition_rules, toxicity
+from holdwise.llm import decontamination, near_duplicates, packing, quality_model, quotations, repetition_rules, toxicity, words
 from tests.llm.texts import corpus, mixed, prose
 
 
@@ -195,3 +195,38 @@ def test_replies_to_missing_messages_stay_in_their_conversation(spark):
     mails = spark.createDataFrame(rows, "mailbox long, message_id long, sent long, role string, text string")
     found = {r.message_id: (r.conversation_id, r.parent_id) for r in quotations.quoted_conversations(mails).collect()}
     assert found == {10: (10, None), 11: (10, 10), 12: (10, 11), 13: (10, 11), 14: (10, 10)}
+
+
+def test_replies_go_to_the_latest_message_that_wrote_the_passage(spark):
+    # made-up mails
+    rows = [
+        (1, 10, 1, "ann", "Shall we meet?\nOn Monday?"),
+        (1, 11, 2, "bob", "> Shall we meet?\n> On Monday?\nYes."),
+        (1, 12, 3, "ann", "> Yes.\nAt noon?"),
+        (1, 13, 4, "bob", "> At noon?\nYes."),
+        (1, 14, 5, "ann", "> Yes.\nFine."),
+        (1, 15, 6, "eve", "On Monday?"),
+        (1, 16, 7, "eve", "> Shall we meet?\n> On Monday?\nI can't."),
+    ]
+    rows += [(2, 100 + k, k, "bot", f"> {'ping' if k else 'none'}\nping") for k in range(300)]  # a passage that all share
+    mails = spark.createDataFrame(rows, "mailbox long, message_id long, sent long, role string, text string").repartition(3)
+    found = {r.message_id: r.parent_id for r in quotations.quoted_conversations(mails).collect()}
+    assert {k: v for k, v in found.items() if k < 100} == {10: None, 11: 10, 12: 11, 13: 12, 14: 13, 15: None, 16: 10}
+    assert all(found[100 + k] == (99 + k if k else None) for k in range(300))
+
+
+def test_toxic_words_beside_typographic_marks():
+    automaton = toxicity.LexiconAutomaton(["grumblefish"])
+    texts = pa.array(["a grumblefish b", "you—grumblefish—you", "grumblefish” b", "so “grumblefish” he said", "漢grumblefish"])
+    exact, misspelled, quoted, _ = (toxicity.context_features(texts, automaton) > 0).T.tolist()
+    assert exact == [True, True, True, False, False]
+    assert quoted == [False, False, False, True, False] and misspelled == [False, False, False, False, True]
+
+
+def test_hashes_tell_all_words_apart():
+    turns = "".join("ab"[k.bit_count() % 2] for k in range(2048))  # its halves collide modulo powers of two
+    texts = pa.array([f"{turns[:1024]} {turns[1024:]} {turns[:1024]} x", "a b c d"])
+    data, offsets = words.text_bytes(texts)
+    found = words.words_of(data, offsets)
+    codes = words.RollingHash(data).of(found.starts, found.ends)
+    assert codes[0] == codes[2] and len(set(codes.tolist())) == 7
