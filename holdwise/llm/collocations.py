@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ LEAST_COUNT = 10
 INSIDE_PERCENT = 50  # a phrase goes if a longer one holds this share of its occurrences
 PHRASES = 2000  # reported for each language
 SUFFIXES_PER_GROUP = 4_000_000
-CHUNK_WORDS = 1 << 20  # words counted together in a task; fits three word numbers into 63 bits
+CHUNK_WORDS = 1_000_000  # words counted together in a task; with one more text, three word numbers fit 63 bits
 SALTS = 64
 
 BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
@@ -38,51 +39,61 @@ _COUNTED = "lang string, w1 string, w2 string, w3 string, n long"
 # ---------------------------------------------------------------- suffixes
 
 
-def _suffix_counts(words: list[bytes], n_starts: int, depth: int) -> tuple[list[pa.Array], np.ndarray]:
-    """Distinct suffixes that begin at the first ``n_starts`` words, cut off after ``depth`` words or before a break, and their counts."""
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    numbers[b"."], numbers[b""]  # a break is 0, a missing word 1
-    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    ids = np.concatenate([ids, np.zeros(2, np.int64)])
-    starts = np.flatnonzero(ids[: min(n_starts, len(words))])
-    inside, code = np.ones(len(starts), bool), np.zeros(len(starts), np.int64)
-    for k in range(depth):
-        following = ids[starts + k]
-        inside &= following != 0
-        code = code * len(numbers) + np.where(inside, following, 1)
-    codes, counts = np.unique(code, return_counts=True)
-    vocabulary, columns = pa.array(numbers, pa.binary()), []
-    for _ in range(depth):
-        codes, last = np.divmod(codes, len(numbers))
-        columns.insert(0, vocabulary.take(pa.array(last)).cast(pa.string()))
-    return columns, counts
+class Chunk:
+    """Words of some texts as numbers; a break is 0 and a missing word 1."""
+
+    def __init__(self) -> None:
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.numbers[b"."], self.numbers[b""]
+        self.ids = array("i")
+
+    def add(self, words: list[bytes]) -> None:
+        self.ids.extend(map(self.numbers.__getitem__, words))
+
+    def suffixes(self, depth: int, n_starts: int | None = None) -> tuple[list[pa.Array], np.ndarray]:
+        """Distinct suffixes, cut off after ``depth`` words or before a break, and their counts; the first ``n_starts`` words start one."""
+        ids = np.concatenate([np.frombuffer(self.ids, np.int32), np.zeros(2, np.int32)])
+        starts = np.flatnonzero(ids[: len(self.ids) if n_starts is None else min(n_starts, len(self.ids))])
+        inside, code, size = np.ones(len(starts), bool), np.zeros(len(starts), np.int64), len(self.numbers)
+        for k in range(depth):
+            following = ids[starts + k]
+            inside &= following != 0
+            code = code * size + np.where(inside, following, 1)
+        codes, counts = np.unique(code, return_counts=True)
+        vocabulary, columns = pa.array(self.numbers, pa.binary()), []
+        for _ in range(depth):
+            codes, last = np.divmod(codes, size)
+            columns.insert(0, vocabulary.take(pa.array(last)).cast(pa.string()))
+        return columns, counts
 
 
 def count_suffixes(docs: DataFrame, depth: int, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """Suffixes of ``depth`` words by ``lang``, counted within parts of the corpus; words beyond a piece's end are empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: defaultdict[str, list[bytes]] = defaultdict(list)
+        waiting: defaultdict[str, Chunk] = defaultdict(Chunk)
 
-        def flush(lang: str, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-            for k in range(0, len(words), chunk_words):  # two more words show how the last suffixes go on
-                columns, counts = _suffix_counts(words[k : k + chunk_words + 2], chunk_words, depth)
-                columns = [pa.array([lang] * len(counts), pa.string()), *columns]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], ["lang", *WORDS[:depth], "n"])
+        def result(lang: str, chunk: Chunk, n_starts: int | None = None) -> pa.RecordBatch:
+            columns, counts = chunk.suffixes(depth, n_starts)
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), *columns, pa.array(counts)], ["lang", *WORDS[:depth], "n"])
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                words = waiting[lang]
-                words += BREAKS.sub(b" . ", text.as_buffer().to_pybytes().lower()).split()
+                words = BREAKS.sub(b" . ", text.as_buffer().to_pybytes().lower()).split()
                 words.append(b".")
-                if len(words) >= chunk_words:
-                    yield from flush(lang, waiting.pop(lang))
-            if sum(map(len, waiting.values())) >= 2 * chunk_words:  # many languages at once
-                for lang in list(waiting):
-                    yield from flush(lang, waiting.pop(lang))
-        for lang, words in waiting.items():
-            yield from flush(lang, words)
+                if len(words) <= chunk_words:
+                    waiting[lang].add(words)
+                else:  # a long text is a chunk or more of its own; two more words show how the last suffixes go on
+                    for k in range(0, len(words), chunk_words):
+                        part = Chunk()
+                        part.add(words[k : k + chunk_words + 2])
+                        yield result(lang, part, chunk_words)
+                if sum(len(chunk.ids) for chunk in waiting.values()) >= chunk_words:
+                    for name in list(waiting):
+                        yield result(name, waiting.pop(name))
+        for lang, chunk in waiting.items():
+            yield result(lang, chunk)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(count, f"lang string, {', '.join(f'{w} string' for w in WORDS[:depth])}, n long")
