@@ -31,6 +31,7 @@ from holdwise.functions.columns import (
 )
 from holdwise.operators import holdings as H
 from holdwise.operators import quality as Q
+from holdwise.operators.lots import ADMISSION_GROUP
 from holdwise.operators.movements import EVENT_FIELDS, event_key
 from holdwise.operators.staging import BANK, CREDIT, FUNDS, TREASURY, VARIABLE
 from holdwise.sources.workspace import run_dir
@@ -1128,7 +1129,10 @@ def history_window_audit(movements: DataFrame, holding_rows: DataFrame, window_m
 
 
 def restore_values(lots: DataFrame, txns: DataFrame, staged_detail: DataFrame) -> DataFrame:
-    """Proposed repairs, never applied to published tables: lost bank movement dates and zero-flap values."""
+    """Proposed repairs, never applied to published tables: lost bank movement dates and zero-flap values.
+
+    A zero value counts as a flap only if the lot has a positive value again later.
+    """
     rec = recoverable_dates(staged_detail, txns).where(
         (F.col("product_family") == BANK) & F.col("recoverable")
     )
@@ -1145,10 +1149,17 @@ def restore_values(lots: DataFrame, txns: DataFrame, staged_detail: DataFrame) -
     w = Window.partitionBy("product_family", "investment_id").orderBy("snapshot_created_at", "snapshot_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    b = lots.where(F.col("has_balances")).withColumn(
-        "_last_price", F.last(F.when(F.col("gross_amount") > 0, F.col("unit_price")), ignorenulls=True).over(w)
+    later = Window.partitionBy("product_family", "investment_id").orderBy("snapshot_created_at", "snapshot_id").rowsBetween(
+        1, Window.unboundedFollowing
+    )
+    b = lots.where(F.col("has_balances")).withColumns(
+        {
+            "_last_price": F.last(F.when(F.col("gross_amount") > 0, F.col("unit_price")), ignorenulls=True).over(w),
+            "_recovers": F.coalesce(F.max(F.col("gross_amount") > 0).over(later), F.lit(False)),  # else it was sold or written off
+        }
     )
-    flaps = b.where((F.col("gross_amount") == 0) & (F.col("quantity") > 0) & F.col("_last_price").isNotNull()).select(
+    flap = (F.col("gross_amount") == 0) & (F.col("quantity") > 0) & F.col("_last_price").isNotNull() & F.col("_recovers")
+    flaps = b.where(flap).select(
         F.lit("zero_flap_value").alias("kind"),
         "product_family",
         F.col("investment_id").alias("record_id"),
@@ -1227,42 +1238,40 @@ def party_requests_resolved(requests: DataFrame, raw_positions: DataFrame, raw_t
     )
 
 
-def decision_matrix(
-    raw_positions: DataFrame, lots: DataFrame, groups: DataFrame, holding_rows: DataFrame, txns: DataFrame, movements: DataFrame
-) -> DataFrame:
-    """Occurrences and chosen treatment of the cross-record defect classes, one row each."""
-    redelivered = (
-        raw_positions.groupBy("payload_kind", "snapshot_id", "investment_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("n"))
-    )
-    identical = raw_positions.groupBy(*raw_positions.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("n")
-    )
-    classes = duplicate_class(groups).groupBy("class").agg(F.count(F.lit(1)).alias("n"))
-    cls = lambda c: classes.where(F.col("class") == c).select("n").unionByName(
-        lots.sparkSession.createDataFrame([(0,)], "n bigint")
-    ).agg(F.max("n").alias("n"))
-    zero_resolved = lots.agg(F.count_if(F.col("admission") == "reject_zero_duplicate").alias("n"))
-    flag_count = lambda f: holding_rows.agg(F.count_if(F.array_contains("flags", f)).alias("n"))
-    reissued = txns.join(movements.select("product_family", "transaction_id"), ["product_family", "transaction_id"], "left_anti").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    rows = [
-        ("redelivered_payload", redelivered, "newest delivery per lot payload wins"),
-        ("identical_repeated_row", identical, "collapsed by newest-delivery selection"),
-        ("hard_duplicate", cls("hard_dup"), "first copy admitted, rest reject_duplicate"),
-        ("zero_copy_conflict", zero_resolved, "zero copy reject_zero_duplicate, positive admitted and flagged"),
-        ("conflict", cls("conflict"), "unresolvable shapes quarantined"),
-        ("partition", cls("partition"), "separate lots, all admitted"),
-        ("id_replaced", flag_count("investment_id:replaced"), "holding continues by natural key; flagged"),
-        ("zero_flap", flag_count("gross:zero_transient"), "kept and flagged gross:zero_transient"),
-        ("reissued_movement", reissued, "one carrier kept and flagged transaction_id:reissued"),
-    ]
-    return _union(
-        [
-            df.select(F.lit(name).alias("defect"), F.col("n").cast("bigint").alias("occurrences"), F.lit(t).alias("treatment"))
-            for name, df, t in rows
-        ]
-    )
+def decision_matrix(lots: DataFrame, holding_rows: DataFrame) -> DataFrame:
+    """Occurrences and chosen treatment of the eight defects that only several records together show.
 
+    The first five count duplicate groups: lots of one natural key in one sync and
+    account. A partition with a zero-valued lot also counts as a partition.
+    """
+    q, g = F.col("quantity"), F.col("gross_amount")
+    groups = (
+        lots.where(F.col("natural_key").isNotNull())
+        .groupBy(*ADMISSION_GROUP)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.min(q) == F.max(q), F.lit(True)).alias("same_quantity"),
+            F.coalesce(F.min(g) == F.max(g), F.lit(True)).alias("same_gross"),
+            F.bool_or(F.coalesce(g, F.lit(0)) == 0).alias("zero_lot"),
+            F.bool_or(F.col("admission") == "reject_zero_duplicate").alias("resolved"),
+        )
+        .where("n > 1")
+    )
+    flagged = lambda flag: F.array_contains("flags", flag)
+    defects = [
+        (groups, "hard_duplicate", F.expr("same_quantity AND same_gross"), "first copy admitted, the others rejected"),
+        (groups, "partition", F.expr("NOT same_quantity"), "separate lots: all admitted and summed"),
+        (groups, "partition_with_zero_lot", F.expr("NOT same_quantity AND zero_lot"), "admitted and summed; the holding is flagged lot:zero_kept"),
+        (groups, "zero_copy", F.expr("same_quantity AND NOT same_gross AND resolved"), "zero copy rejected; the other admitted and flagged"),
+        (groups, "conflict", F.expr("same_quantity AND NOT same_gross AND NOT resolved"), "whole group quarantined"),
+        (holding_rows, "id_replaced", flagged("investment_id:replaced"), "the natural key continues the holding; flagged"),
+        (holding_rows, "zero_flap", flagged("gross:zero_transient"), "delivered zero kept and flagged"),
+        (lots, "missing_identity", F.col("natural_key").isNull(), "admitted on its own, merged with nothing; flagged"),
+    ]
+    parts = []
+    for table in (groups, holding_rows, lots):  # one pass over each
+        own = [(name, condition, treatment) for df, name, condition, treatment in defects if df is table]
+        counted = table.agg(*[F.count_if(condition).alias(name) for name, condition, _ in own])
+        rows = [F.struct(F.lit(n).alias("defect"), F.col(n).alias("occurrences"), F.lit(t).alias("treatment")) for n, _, t in own]
+        parts.append(counted.select(F.inline(F.array(*rows))))
+    return _union(parts)

@@ -129,9 +129,7 @@ def key_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decision_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     b = build_from(spark, base_dir)
-    return A.decision_matrix(
-        b.raw_positions, b.lots, b.duplicate_groups, b.holding_rows, b.canonical_transactions, b.movements
-    )
+    return A.decision_matrix(b.lots, b.holding_rows)
 
 
 def receipt_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from holdwise.operators import audits as A
 from holdwise.operators.incremental import source_freshness
+from holdwise.plans.build import Build
+from tests.feedrows import fund_balances, fund_detail, positions_df, transactions_df
 
 
 def test_exact_percentiles_small_and_large_groups(spark):
@@ -58,3 +60,42 @@ def test_filter_by_flag_pattern_and_exact(spark):
     exact = {r.holding_key: r.matched for r in filter_by_flag(rows, "holding:matured").collect()}
     assert exact == {"h2": ["holding:matured"]}
     assert filter_by_flag(rows, "holding_matured").count() == 1  # '_' matches any one character
+
+
+def _lots(spark, lots):
+    """A build over made-up fund lots: (sync day, account, id, tax id, quantity, gross)."""
+    rows = []
+    for day, account, lot, cnpj, quantity, gross in lots:
+        where = {"account": account, "created": f"2026-02-{day:02}T00:00:00.000"}
+        sync = f"{account}-{day}"
+        rows += [fund_detail(sync, lot, cnpj, **where), fund_balances(sync, lot, quantity, gross, 10, **where)]
+    return Build(positions_df(spark, rows), transactions_df(spark, []))
+
+
+def test_decision_matrix_counts_each_defect(spark):
+    fund = "12345678000195"
+    pairs = {"same": ((5, 50), (5, 50)), "parts": ((5, 50), (7, 0)), "parts2": ((5, 50), (7, 70)), "zero": ((5, 50), (5, 0)), "both": ((5, 50), (5, 60))}
+    lots = [(1, account, lot, fund, *values) for account, pair in pairs.items() for lot, values in zip(("a", "b"), pair)]
+    lots += [(1, "blank", "a", None, 5, 50), (1, "swap", "a", fund, 5, 50), (2, "swap", "b", fund, 5, 50)]
+    lots += [(day, "flap", "a", fund, 5, gross) for day, gross in ((1, 50), (2, 0), (3, 50))]
+    b = _lots(spark, lots)
+    found = {r.defect: r.occurrences for r in A.decision_matrix(b.lots, b.holding_rows).collect()}
+    assert found == {
+        "hard_duplicate": 1,
+        "partition": 2,
+        "partition_with_zero_lot": 1,
+        "zero_copy": 1,
+        "conflict": 1,
+        "id_replaced": 1,
+        "zero_flap": 1,
+        "missing_identity": 1,
+    }
+
+
+def test_only_values_that_recover_are_restored(spark):
+    fund = "12345678000195"
+    lots = [(day, "flap", "a", fund, 5, gross) for day, gross in enumerate((50, 0, 0, 60), 1)]
+    lots += [(day, "gone", "b", fund, 5, gross) for day, gross in enumerate((50, 0, 0), 1)]
+    b = _lots(spark, lots)
+    found = A.restore_values(b.lots, b.canonical_transactions, b.staged_detail).collect()
+    assert sorted((r.record_id, r.snapshot_id, r.restored) for r in found) == [("a", "flap-2", "50.0"), ("a", "flap-3", "50.0")]
