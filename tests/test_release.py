@@ -11,7 +11,6 @@ from holdwise.operators import quality as Q
 from holdwise.plans import audit_jobs, load_jobs, quality_jobs
 from holdwise.plans.build import Build
 from holdwise.sources import releases
-from holdwise.sources.feeds import raw_positions, raw_transactions
 from tests.feedrows import fund_balances, fund_detail, positions_df, transaction, transactions_df
 
 TABLES = ("dim_holding", "fct_holdings", "fct_movements")
