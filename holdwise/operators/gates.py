@@ -91,7 +91,7 @@ def failing_rows(staged: DataFrame, failures: Mapping[str, Column], table: str)
 # ---------------------------------------------------------------- deliveries of one grain
 
 
-def _content(df: DataFrame) -> Column:
+def content_digest(df: DataFrame) -> Column:
     """A digest of all columns of a raw row; lengths keep neighbouring values apart, and a null differs from all texts."""
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in df.columns]), 256)
 
@@ -109,7 +109,7 @@ def position_grains(raw_positions: DataFrame) -> DataFrame:
             "snapshot_id",
             "investment_id",
             required_wall_clock("ingested_at", "ingested_at").alias("ingested_at"),
-            _content(raw_positions).alias("content"),
+            content_digest(raw_positions).alias("content"),
         )
     )
 
@@ -123,7 +123,7 @@ def transaction_grains(raw_transactions: DataFrame) -> DataFrame:
             "snapshot_id",
             "investment_id",
             json_object(parsed, "$", "transactionId:string")["transactionId"].alias("transaction_id"),
-            _content(raw_transactions).alias("content"),
+            content_digest(raw_transactions).alias("content"),
             parsed.isNotNull().alias("valid"),
         )
         .where("valid")

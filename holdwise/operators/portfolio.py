@@ -1,4 +1,4 @@
-"""Reports over the published tables: exposure by month end, withheld taxes, and open duplicate conflicts."""
+"""Reports over the published tables: exposure by month end, returns, withheld taxes, and open duplicate conflicts."""
 
 from __future__ import annotations
 
@@ -156,3 +156,28 @@ def position_gains(lots: DataFrame) -> DataFrame:
         )
         .select("party_id", "account_id", "product_family", "holding_key", "cost_amount", "gain_amount", "income_tax", "blocked_amount")
     )
+
+
+def portfolio_returns(fct_holdings: DataFrame) -> DataFrame:
+    """What each customer's holdings returned month by month, by unit price.
+
+    A holding grows from its last usable row before the month, or its first in the month if
+    there is none, to its last in the month. Growth is weighted by the gross amount at the
+    start, so buying and selling don't change it. Rows whose price contradicts the gross
+    amount, or without a positive price and gross amount, are not usable.
+    """
+    series, sync = ["account_id", "product_family", "holding_key"], ["snapshot_created_at", "snapshot_id"]
+    usable = fct_holdings.where(
+        ~F.array_contains("data_quality_flags", "gross:not_quantity_times_price") & (F.col("unit_price") > 0) & (F.col("gross_amount_reported") > 0)
+    )
+    row = F.struct(*sync, "unit_price", "gross_amount_reported", "currency", "party_id")
+    months = usable.groupBy(*series, F.trunc("snapshot_created_at", "MM").alias("month")).agg(F.min(row).alias("_first"), F.max(row).alias("_end"))
+    before = F.lag("_end").over(Window.partitionBy(*series).orderBy("month"))
+    spans = months.withColumn("_start", F.coalesce(before, "_first")).where("_start.snapshot_id <> _end.snapshot_id")
+    weight = F.col("_start.gross_amount_reported").cast("double")
+    growth = F.col("_end.unit_price").cast("double") / F.col("_start.unit_price").cast("double")
+    return spans.groupBy(F.col("_end.party_id").alias("party_id"), "month", F.col("_start.currency").alias("currency")).agg(
+        F.count(F.lit(1)).alias("n_holdings"),
+        F.sum("_start.gross_amount_reported").cast(MEASURE).alias("start_amount"),
+        (F.sum(weight * growth) / F.sum(weight)).alias("growth"),
+    )

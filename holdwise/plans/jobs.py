@@ -366,3 +366,8 @@ def quarantine_triage(spark: SparkSession, base_dir: str) -> DataFrame:
 def position_gains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost, gain, income tax and blocked amount of every current holding."""
     return P.position_gains(build_from(spark, base_dir).lots)
+
+
+def portfolio_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly growth of each customer's holdings, judged by unit prices."""
+    return P.portfolio_returns(build_from(spark, base_dir).fct_holdings)

@@ -24,6 +24,8 @@ from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
 from holdwise.operators import quality as Q
+from holdwise.operators import retention
+from holdwise.operators.changes import published_changes
 from holdwise.operators.staging import stage_transactions
 from holdwise.plans import jobs
 from holdwise.plans.build import Build
@@ -174,6 +176,19 @@ def purge_erased_parties(spark: SparkSession, base_dir: str, schema: str = "hold
     return purge_parties(feeds.party_requests(spark, base_dir), schema, earlier, b)
 
 
+def prune_raw_feeds(spark: SparkSession, base_dir: str, schema: str = "holdwise_pruned") -> DataFrame:
+    """Load both feeds, then purge the deliveries that no build needs any more; returns what was removed.
+
+    The feeds are written anew without them, and the folders of the earlier versions removed.
+    """
+    with recorded_folders() as earlier:
+        stored = {name: sinks.load_raw(spark, base_dir, name, schema) for name in retention.NEEDED}
+    left = {name: publish(needed(stored[name]), f"{schema}.{name}") for name, needed in retention.NEEDED.items()}
+    report = write_version(retention.pruning_report(stored, left), new_version_dir(spark, f"{schema}/report"))
+    remove_folders(spark, earlier)
+    return read_version(spark, report)
+
+
 def party_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """One CSV per customer with an export request, for each wealth report; returns each one's current file.
 
@@ -274,6 +289,12 @@ def release_build(b: Build, schema: str = BUILD_SCHEMA, file_bytes: int = sinks.
     return release
 
 
+def release_changes(spark: SparkSession, before: Release, after: Release) -> DataFrame:
+    """What ``after`` changes in the published tables of ``before``."""
+    tables = lambda release: {name: read_version(spark, location) for name, location in release.locations.items()}
+    return published_changes(tables(before), tables(after))
+
+
 def write_build(b: Build, schema: str = BUILD_SCHEMA) -> DataFrame:
     """Release a build; returns what was written, with each published table's status."""
     spark, release = b.raw_positions.sparkSession, release_build(b, schema)

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from holdwise.operators.portfolio import month_ends, portfolio_exposure, position_gains, quarantine_triage, tax_statement
+from holdwise.operators.portfolio import month_ends, portfolio_exposure, portfolio_returns, position_gains, quarantine_triage, tax_statement
 from holdwise.plans.build import Build
 from tests.feedrows import positions_df, transaction, transactions_df
 
@@ -88,3 +88,23 @@ def test_position_gains(spark):
     ]
     found = {r.holding_key: tuple(r)[4:] for r in position_gains(spark.createDataFrame(rows, schema)).collect()}
     assert found == {"k1": (50.0, -10.0, 3.0, None), "k2": (None, None, None, 3.0)}
+
+
+def test_returns_follow_prices_not_amounts(spark):
+    schema = "party_id string, account_id string, product_family string, holding_key string, snapshot_id string, snapshot_created_at timestamp_ntz, unit_price decimal(38,10), gross_amount_reported decimal(38,10), currency string, data_quality_flags array<string>"
+    row = lambda key, when, price, gross, currency="BRL", flags=(): ("p", "a", "funds", key, when.isoformat(), when, None if price is None else Decimal(price), Decimal(gross), currency, list(flags))
+    rows = [
+        row("k1", datetime(2026, 3, 5), 10, 100),
+        row("k1", datetime(2026, 3, 9), 50, 900, flags=["gross:not_quantity_times_price"]),
+        row("k1", datetime(2026, 5, 1), 11, 500),  # bought more; the start lies two months back
+        row("k1", datetime(2026, 5, 30), 12, 600),
+        row("k2", datetime(2026, 5, 2), 4, 300),
+        row("k2", datetime(2026, 5, 3), 2, 150, "USD"),
+        row("k2", datetime(2026, 5, 4), None, 150),
+        row("k3", datetime(2026, 5, 4), 1, 1),  # seen once
+        row("k4", datetime(2026, 5, 4), 1, 7, None),
+        row("k4", datetime(2026, 5, 5), 1, 0),
+        row("k4", datetime(2026, 5, 6), 2, 9),
+    ]
+    found = {(r.month, r.currency): (r.n_holdings, r.start_amount, round(r.growth, 9)) for r in portfolio_returns(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {(date(2026, 5, 1), "BRL"): (2, 400, 0.675), (date(2026, 5, 1), None): (1, 7, 2.0)}

@@ -114,4 +114,4 @@ def test_equal_content_is_told_from_different_content(spark):
     row = ("a", "b", None)
     rows = [row, row, ("ab", "", None), ("a", "b", "-"), ("a", None, "b")]
     df = spark.createDataFrame(rows, "x string, y string, z string")
-    assert df.select(gates._content(df)).distinct().count() == 4
+    assert df.select(gates.content_digest(df)).distinct().count() == 4
