@@ -1,19 +1,21 @@
 """Refresh only the holdings that new arrivals touched, each over its full timeline.
 
-A stored build state is the canonical lot table and the holdings fact written by
-an earlier run. After new arrivals (rows ingested at or after ``since``):
+A stored build state is the canonical lots, the canonical movements and the holdings
+fact written by an earlier run, all in buckets by customer. After new arrivals (rows
+ingested at or after ``since``):
 
 1. every sync with a new position row is re-judged whole, and its lots replace
-   the stored ones (an upsert by sync);
-2. the touched holding series are those of the old and new lots of those syncs,
-   and those that any movement of an affected id or a newly arrived movement
-   belongs to, under the id's old and new holding key;
+   the stored ones; new movements replace theirs;
+2. the touched holding series are those of the changed lots, before and after, and
+   those that any changed movement or any movement of a changed lot's id belongs to,
+   under the id's old and new holding key;
 3. each touched series is rebuilt from all of its lots and movements (replay,
    timeline and flags cover its full history), and replaces its rows in the
    holdings fact; untouched series are kept as they are.
 
-The result equals a full rebuild while reading only the touched syncs' raw rows
-and recomputing only the touched series.
+The result equals a full rebuild. Of the feeds only the arrivals and their syncs are
+parsed, and of the stored tables only the buckets of touched customers are read and
+written. An investment id and a movement belong to one customer, as the feeds have it.
 """
 
 from __future__ import annotations
@@ -27,77 +29,66 @@ from holdwise.operators import incremental as I
 from holdwise.operators import lots as L
 from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
-from holdwise.operators.staging import stage_balances, stage_detail, stage_transactions
-from holdwise.sources.workspace import new_version_dir, read_version, write_version
+from holdwise.operators.staging import stage_transactions
+from holdwise.plans.build import Build
+from holdwise.sources.buckets import changed_buckets, read_buckets, replace_rows, upsert_buckets
 
 SERIES = H.HOLDING_SERIES
+CUSTOMER = ["party_id"]
+ID = ["product_family", "investment_id"]
 
 
 @dataclass(frozen=True)
 class BuildState:
-    """Locations of a stored build: canonical lots and the holdings fact."""
+    """Current versions of a stored build: canonical lots and movements, and the holdings fact."""
 
     lots: str
+    transactions: str
     fct_holdings: str
 
 
 def build_state(raw_positions: DataFrame, raw_transactions: DataFrame) -> BuildState:
     """Run a full build and store the state an incremental refresh starts from."""
-    from holdwise.plans.build import Build
-
-    spark = raw_positions.sparkSession
-    b = Build(raw_positions, raw_transactions)
-    lots = write_version(b.lots, new_version_dir(spark, "state/canonical_lots"))
-    fct = write_version(b.fct_holdings, new_version_dir(spark, "state/fct_holdings"))
-    return BuildState(lots, fct)
-
-
-def _judge_syncs(raw_positions: DataFrame) -> DataFrame:
-    detail = stage_detail(raw_positions)
-    balances = stage_balances(raw_positions)
-    return L.judge_lots(L.pair_payloads(L.latest_detail(detail), L.latest_balances(balances)))
+    spark, b = raw_positions.sparkSession, Build(raw_positions, raw_transactions)
+    return BuildState(
+        upsert_buckets(spark, None, b.lots, L.LOT_KEY, "state/canonical_lots", bucket_by=CUSTOMER),
+        upsert_buckets(spark, None, b.canonical_transactions, MV.TXN_KEY, "state/canonical_transactions", bucket_by=CUSTOMER),
+        replace_rows(spark, None, b.fct_holdings.select(*CUSTOMER), b.fct_holdings, "state/fct_holdings"),
+    )
 
 
 def refresh_touched_holdings(
     state: BuildState, raw_positions: DataFrame, raw_transactions: DataFrame, since
 ) -> tuple[BuildState, DataFrame]:
-    """Upsert the touched syncs' lots and the touched holding series; returns the new state and fact."""
+    """Upsert the arrivals' lots and movements and the touched holding series; returns the new state and fact."""
     spark = raw_positions.sparkSession
-    old_lots = read_version(spark, state.lots)
-    old_fct = read_version(spark, state.fct_holdings)
-
-    touched_raw = I.touched_snapshots(raw_positions, since)
-    new_sync_lots = _judge_syncs(touched_raw)
-    syncs = new_sync_lots.select("snapshot_id").distinct()
-    lots = old_lots.join(syncs, "snapshot_id", "left_anti").unionByName(new_sync_lots.select(*old_lots.columns))
-    lots_loc = write_version(lots, new_version_dir(spark, "state/canonical_lots"))
-    lots = read_version(spark, lots_loc)
-
-    txns = MV.canonical_transactions(stage_transactions(raw_transactions))
-    keyed_new = MV.attach_holding_key(txns, lots)
-    keyed_old = MV.attach_holding_key(txns, old_lots)
-
-    affected_ids = (
-        old_lots.join(syncs, "snapshot_id", "left_semi")
-        .select("product_family", "investment_id")
-        .unionByName(new_sync_lots.select("product_family", "investment_id"))
-        .distinct()
-    )
-    arrived = I.new_arrivals(txns, since).select("product_family", "transaction_id")
-    moved = keyed_new.join(arrived, ["product_family", "transaction_id"], "left_semi")
-    touched = (
-        old_lots.join(syncs, "snapshot_id", "left_semi").select(*SERIES)
-        .unionByName(new_sync_lots.select(*SERIES))
-        .unionByName(keyed_new.join(affected_ids, ["product_family", "investment_id"], "left_semi").select(*SERIES))
-        .unionByName(keyed_old.join(affected_ids, ["product_family", "investment_id"], "left_semi").select(*SERIES))
-        .unionByName(moved.select(*SERIES))
-        .distinct()
+    arrived_lots = L.resolve_lots(I.touched_snapshots(raw_positions, since))
+    arrived_moves = MV.canonical_transactions(stage_transactions(I.new_arrivals(raw_transactions, since)))
+    lots_version = upsert_buckets(spark, state.lots, arrived_lots, L.LOT_KEY, "state/canonical_lots", bucket_by=CUSTOMER)
+    moves_version = upsert_buckets(
+        spark, state.transactions, arrived_moves, MV.TXN_KEY, "state/canonical_transactions", bucket_by=CUSTOMER
     )
-
-    series_lots = lots.join(touched, SERIES, "left_semi")
-    series_moves = keyed_new.join(touched, SERIES, "left_semi")
-    survivors = MV.dedup_reissued(series_moves, lots)
-    rebuilt = M.fct_holdings(H.build_holdings(series_lots, survivors))
-    fct = old_fct.join(touched, SERIES, "left_anti").unionByName(rebuilt)
-    fct_loc = write_version(fct, new_version_dir(spark, "state/fct_holdings"))
-    return BuildState(lots_loc, fct_loc), read_version(spark, fct_loc)
+    touched_buckets = changed_buckets(spark, state.lots, lots_version) | changed_buckets(spark, state.transactions, moves_version)
+    if not touched_buckets:
+        return state, read_buckets(spark, state.fct_holdings)
+    old_lots, lots = (read_buckets(spark, version, touched_buckets) for version in (state.lots, lots_version))
+    old_moves, moves = (read_buckets(spark, version, touched_buckets) for version in (state.transactions, moves_version))
+
+    changed_lots = lots.subtract(old_lots).select(*L.LOT_KEY)
+    lots_then_and_now = old_lots.join(changed_lots, L.LOT_KEY, "left_semi").unionByName(lots.join(changed_lots, L.LOT_KEY, "left_semi"))
+    ids = lots_then_and_now.select(*ID).distinct()
+    changed_moves = moves.subtract(old_moves).select(*MV.TXN_KEY)
+    keyed, keyed_before = MV.attach_holding_key(moves, lots), MV.attach_holding_key(old_moves, old_lots)
+    touched = lots_then_and_now.select(*CUSTOMER, *SERIES)
+    for movements in (keyed, keyed_before):
+        for changed, key in ((ids, ID), (changed_moves, MV.TXN_KEY)):
+            touched = touched.unionByName(movements.join(changed, key, "left_semi").select(*CUSTOMER, *SERIES))
+    touched = touched.distinct()
+
+    survivors = MV.dedup_reissued(keyed.join(touched, SERIES, "left_semi"), lots)
+    rebuilt = M.fct_holdings(H.build_holdings(lots.join(touched, SERIES, "left_semi"), survivors))
+    customers = touched.select(*CUSTOMER).distinct()
+    stored = read_buckets(spark, state.fct_holdings, touched_buckets).join(customers, CUSTOMER, "left_semi")
+    rows = stored.join(touched, SERIES, "left_anti").unionByName(rebuilt)
+    fct_version = replace_rows(spark, state.fct_holdings, customers, rows, "state/fct_holdings")
+    return BuildState(lots_version, moves_version, fct_version), read_buckets(spark, fct_version)
