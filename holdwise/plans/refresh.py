@@ -32,6 +32,7 @@ from holdwise.operators import movements as MV
 from holdwise.operators.staging import stage_transactions
 from holdwise.plans.build import Build
 from holdwise.sources.buckets import changed_buckets, read_buckets, replace_rows, upsert_buckets
+from holdwise.sources.workspace import new_version_dir, read_version, write_version
 
 SERIES = H.HOLDING_SERIES
 CUSTOMER = ["party_id"]
@@ -83,7 +84,7 @@ def refresh_touched_holdings(
     for movements in (keyed, keyed_before):
         for changed, key in ((ids, ID), (changed_moves, MV.TXN_KEY)):
             touched = touched.unionByName(movements.join(changed, key, "left_semi").select(*CUSTOMER, *SERIES))
-    touched = touched.distinct()
+    touched = read_version(spark, write_version(touched.distinct(), new_version_dir(spark, "state/touched_series")))
 
     survivors = MV.dedup_reissued(keyed.join(touched, SERIES, "left_semi"), lots)
     rebuilt = M.fct_holdings(H.build_holdings(lots.join(touched, SERIES, "left_semi"), survivors))
