@@ -4,14 +4,15 @@ Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies counted over the whole corpus. A randomised singular value decomposition
 of these vectors, each pass over them a Spark job, gives a latent space in which every
 window of every document is compared with the passages. An item is left out of this
-only where none of its rarest words are near, so many of them that it could not pass
-without one. Windows with a high cosine are candidates. A candidate counts if the longest common subsequence of words covers
-most of the item and the words of its answer (its last sentence, if no answer is
-given) are there too.
+only where so few of its rarest words are near that it could not pass with them.
+Windows with a high cosine are candidates. A candidate counts if the longest common
+subsequence of words covers most of the item, up to a third of its words being
+replaced, and most words of its answer (its end, if no answer is given) are there too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,8 +36,11 @@ class RetrievalSettings:
     dimensions: int = 96
     power_steps: int = 2
     least_cosine: float = 0.4
-    least_common: float = 0.8
-    least_answer: float = 0.6
+    least_common: float = 0.65
+    least_words: int = 8  # in common at least; shorter items must be there in full
+    least_answer: float = 0.5
+    ending: int = 8  # words that stand for the answer of an item without one, at least
+    telling: float = 0.2  # share of an item's words, beyond those it may lack, that the search looks for
     max_items: int = 100_000
 
 
@@ -144,31 +148,49 @@ class BenchmarkIndex:
 
     def __post_init__(self) -> None:
         self.vocabularies = [set(words) for words in self.items]
+        self.least_common = [
+            max(math.ceil(self.settings.least_common * len(words) - 1e-9), min(len(words), self.settings.least_words)) for words in self.items
+        ]
         self.least_found = [
-            len(own) - (1 - self.settings.least_common) * len(words) for own, words in zip(self.vocabularies, self.items, strict=True)
+            len(own) - len(words) + least for own, words, least in zip(self.vocabularies, self.items, self.least_common, strict=True)
         ]
         self.sizes = np.array([len(words) for words in self.items], np.int64)
-        telling = [(code, item) for item, words in enumerate(self.items) for code in self._telling(words)]
+        spare = [max(1, int(self.settings.telling * len(words))) for words in self.items]
+        self.least_told = np.array(spare, np.int64)
+        telling = [(code, item) for item in range(len(self.items)) for code in self._telling(item, spare[item])]
         codes, self.told = np.array(sorted(telling), np.int64).reshape(-1, 2).T
         self.told_from = np.searchsorted(codes, np.arange((1 << CODE_BITS) + 1))
 
-    def _telling(self, words: list[int]) -> set[int]:
-        """Codes of an item's rarest words, one more than it may lack: without any of them too few are left in common."""
-        short = _short(np.array(words, np.uint64))
-        lacking = int((1 - self.settings.least_common) * len(words) + 1e-9)
-        return set(short[np.argsort(-self.weights[short], kind="stable")[: lacking + 1]].tolist())
+    def _telling(self, item: int, spare: int) -> set[int]:
+        """Codes of an item's rarest words, ``spare`` more than it may lack: a text that holds the item has ``spare`` of them."""
+        short = _short(np.array(self.items[item], np.uint64))
+        lacking = len(short) - self.least_common[item]
+        return set(short[np.argsort(-self.weights[short], kind="stable")[: lacking + spare]].tolist())
 
-    def _within_reach(self, short: np.ndarray, bounds: np.ndarray, first: np.ndarray, last: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Ascending ``window * items + item`` for the windows that have a telling word of the item near enough to count."""
+    def _told_together(self, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of telling words and their items, where enough of an item's stand close enough to count."""
         n = self.told_from[short + 1] - self.told_from[short]
         places = np.repeat(np.arange(len(short)), n)
         items = self.told[np.repeat(self.told_from[short] - np.cumsum(n) + n, n) + np.arange(len(places))]
+        hits = np.sort(items * len(short) + places)
+        items, places = np.divmod(hits, max(len(short), 1))
+        ends = np.arange(len(hits)) + self.least_told[items] - 1
+        reach = items * len(short) + np.minimum(places + 2 * self.sizes[items] + self.settings.window, len(short))
+        starts = np.flatnonzero((ends < len(hits)) & (hits[np.minimum(ends, len(hits) - 1)] < reach))
+        change = np.bincount(starts, minlength=len(hits) + 1) - np.bincount(ends[starts] + 1, minlength=len(hits) + 1)
+        together = np.cumsum(change[: len(hits)]) > 0
+        return places[together], items[together]
+
+    def _within_reach(self, short: np.ndarray, bounds: np.ndarray, first: np.ndarray, last: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Ascending ``window * items + item`` for the windows that have enough telling words of the item near."""
+        places, items = self._told_together(short)
         row = np.searchsorted(bounds, places, "right") - 1
         start = np.maximum(np.searchsorted(last, places - self.sizes[items], "right"), np.searchsorted(rows, row))
         end = np.minimum(np.searchsorted(first, places + self.sizes[items], "right"), np.searchsorted(rows, row, "right"))
         n = np.maximum(end - start, 0)
         windows = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.unique(windows * len(self.items) + np.repeat(items, n))
+        pairs, told = np.unique(windows * len(self.items) + np.repeat(items, n), return_counts=True)
+        return pairs[told >= self.least_told[pairs % max(len(self.items), 1)]]
 
     def _cosines(self, latent: np.ndarray, windows: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The highest cosine of each window with a passage of the item beside it."""
@@ -206,16 +228,25 @@ class BenchmarkIndex:
                 words, answer = self.items[item], self.answers[item]
                 start = max(bounds[key[0]], first[window] - len(words))
                 region = codes[start : min(bounds[key[0] + 1], last[window] + len(words))].tolist()
-                if len(self.vocabularies[item].intersection(region)) < self.least_found[item] - 1e-9:
+                if len(self.vocabularies[item].intersection(region)) < self.least_found[item]:
                     continue  # too few of the item's words are there, in any order
-                common = common_subsequence(words, region) / len(words)
-                if common >= s.least_common:
+                common = common_subsequence(words, region)
+                if common >= self.least_common[item]:
                     answered = len(answer.intersection(region)) / len(answer)
                     if answered >= s.least_answer:
-                        found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (cosine, common, answered), key=lambda x: x[1:])
+                        found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (cosine, common / len(words), answered), key=lambda x: x[1:])
         return [(*key, *values) for key, values in found.items()]
 
 
+def ending_of(text: str, least_words: int) -> str:
+    """The last sentences of a text, as few as have ``least_words`` words together; all of a shorter text."""
+    sentences = re.split(r"(?<=[.?!])\s+", text.strip())
+    ending = sentences.pop()
+    while sentences and len(ending.split()) < least_words:
+        ending = f"{sentences.pop()} {ending}"
+    return ending
+
+
 def index_benchmark(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSettings = RetrievalSettings()) -> BenchmarkIndex:
     """Index ``benchmark`` (``item_id``, ``text`` and optionally ``answer``) with word weights from ``docs``.
 
@@ -229,7 +260,7 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSe
         raise ValueError(f"the benchmark has over {settings.max_items} items; index it in parts")
     weights = inverse_frequencies(docs)
     codes, bounds = word_codes(pa.array([r["text"] for r in rows], pa.string()))
-    endings = [(r["answer"] if "answer" in columns else None) or re.split(r"(?<=[.?!])\s+", r["text"].strip())[-1] for r in rows]
+    endings = [(r["answer"] if "answer" in columns else None) or ending_of(r["text"], settings.ending) for r in rows]
     answer_codes, answer_bounds = word_codes(pa.array(endings, pa.string()))
     items = [x.tolist() for x in np.split(codes, bounds[1:-1])] if rows else []
     answers = [x.tolist() for x in np.split(answer_codes, answer_bounds[1:-1])] if rows else []
