@@ -8,6 +8,8 @@ as an institution or a security combine map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from holdwise.functions.columns import (
 )
 from holdwise.operators import holdings as H
 from holdwise.operators import quality as Q
-from holdwise.operators.lots import ADMISSION_GROUP
+from holdwise.operators.lots import ADMISSION_GROUP, NATURAL_KEY_PARTS
 from holdwise.operators.movements import EVENT_FIELDS, event_key
 from holdwise.operators.staging import BANK, CREDIT, FUNDS, TREASURY, VARIABLE
 from holdwise.sources.workspace import run_dir
@@ -396,24 +398,9 @@ def top_bad_values(raw_positions: DataFrame, k: int = 3) -> DataFrame:
 
 def enum_violations(staged_detail: DataFrame, staged_transactions: DataFrame) -> DataFrame:
     """Each out-of-enum value of each enum column and family, with its count."""
-    parts = []
-    for table, df, enums in (
-        ("detail", staged_detail, Q.DETAIL_ENUMS),
-        (
-            "transactions",
-            staged_transactions,
-            [("movement_type", tuple(Q.TRANSACTION_TYPES), Q.MOVEMENT_TYPES)]
-            + [("transaction_type", (fam,), vals) for fam, vals in Q.TRANSACTION_TYPES.items()],
-        ),
-    ):
-        for col, fams, values in enums:
-            parts.append(
-                df.where(F.col("product_family").isin(*fams) & ~F.col(col).isin(*values))
-                .groupBy("product_family", F.col(col).alias("value"))
-                .agg(F.count(F.lit(1)).alias("n_rows"))
-                .select(F.lit(table).alias("table"), "product_family", F.lit(col).alias("column"), "value", "n_rows")
-            )
-    return _union(parts)
+    detail = Q.values_outside(staged_detail, Q.DETAIL_ENUMS).withColumn("table", F.lit("detail"))
+    movements = Q.values_outside(staged_transactions, Q.TRANSACTION_ENUMS).withColumn("table", F.lit("transactions"))
+    return detail.unionByName(movements).select("table", "product_family", "column", "value", "n_rows")
 
 
 DATE_RULE_FAMILIES = [BANK] * 3 + [CREDIT] * 3 + [TREASURY]
@@ -493,19 +480,13 @@ def key_gates(lots: DataFrame) -> DataFrame:
 
 def falsify_key(staged_detail: DataFrame, lots: DataFrame) -> DataFrame:
     """Attempts to falsify each family's key: blank key parts delivered, and keys covering two real ISINs in one account."""
-    from holdwise.operators.lots import NATURAL_KEY_PARTS
-
-    blank_parts = []
-    for fam, parts in NATURAL_KEY_PARTS.items():
-        text_parts = [p for p in parts if p not in ("issue_date", "due_date")]
-        blank = F.lit(False)
-        for p in text_parts:
-            blank = blank | (F.col(p).isNotNull() & (F.trim(F.col(p)) == ""))
-        blank_parts.append(
-            staged_detail.where(F.col("product_family") == fam)
-            .agg(F.count_if(blank).alias("n"))
-            .select(F.lit(fam).alias("product_family"), F.lit("blank_key_part").alias("check"), "n")
-        )
+    def blank(family: str, parts: tuple[str, ...]) -> Column:
+        texts = [F.coalesce(F.trim(F.col(p)) == "", F.lit(False)) for p in parts if p not in ("issue_date", "due_date")]
+        return (F.col("product_family") == family) & reduce(Column.__or__, texts)
+
+    counted = staged_detail.agg(*[F.count_if(blank(*item)).alias(item[0]) for item in NATURAL_KEY_PARTS.items()])
+    per_family = [F.struct(F.lit(f).alias("product_family"), F.lit("blank_key_part").alias("check"), F.col(f).alias("n")) for f in NATURAL_KEY_PARTS]
+    blank_parts = counted.select(F.inline(F.array(*per_family)))
     keyed = lots.where(F.col("natural_key").isNotNull() & F.col("isin_code").isNotNull())
     per_key = keyed.groupBy("product_family", "account_id", "natural_key").agg(
         F.count_distinct("isin_code").alias("_isins")
@@ -513,7 +494,7 @@ def falsify_key(staged_detail: DataFrame, lots: DataFrame) -> DataFrame:
     two = per_key.groupBy("product_family").agg(F.count_if(F.col("_isins") > 1).alias("n")).select(
         "product_family", F.lit("key_covers_two_isins").alias("check"), "n"
     )
-    return _union(blank_parts + [two])
+    return blank_parts.unionByName(two)
 
 
 def duplicate_class(groups: DataFrame) -> DataFrame:

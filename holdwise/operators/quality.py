@@ -129,6 +129,9 @@ TRANSACTION_TYPES = {
     ),
 }
 MOVEMENT_TYPES = ("ENTRADA", "SAIDA")
+TRANSACTION_ENUMS = [("movement_type", tuple(TRANSACTION_TYPES), MOVEMENT_TYPES)] + [
+    ("transaction_type", (family,), values) for family, values in TRANSACTION_TYPES.items()
+]
 
 # Required detail fields per family (warn when NULL).
 REQUIRED_DETAIL = {
@@ -158,6 +161,33 @@ def enum_rules(enums) -> list[Rule]:
     ]
 
 
+def enum_counts(staged: DataFrame, enums) -> DataFrame:
+    """Rows of each family and how many lie outside each of its enum columns, in one pass; NULLs are not outside."""
+    counted = staged.groupBy("product_family").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(_family(*families) & ~F.col(c).isin(*values)).alias(f"_n{i}") for i, (c, families, values) in enumerate(enums)],
+    )
+    columns = F.array(
+        *[
+            F.when(_family(*families), F.struct(F.lit(c).alias("column"), "n_rows", F.col(f"_n{i}").alias("n_outside")))
+            for i, (c, families, _) in enumerate(enums)
+        ]
+    )
+    return counted.select("product_family", F.inline(F.filter(columns, lambda x: x.isNotNull())))
+
+
+def values_outside(staged: DataFrame, enums) -> DataFrame:
+    """Each value outside its enum column per family, with its number of rows, in one pass."""
+    outside = F.array(
+        *[
+            F.when(_family(*families) & ~F.col(c).isin(*values), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
+            for c, families, values in enums
+        ]
+    )
+    found = staged.select("product_family", F.inline(F.filter(outside, lambda x: x.isNotNull())))
+    return found.groupBy("product_family", "column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def date_order_rules() -> list[Rule]:
     """The seven date-order rules; placeholder purchase dates are exempt."""
     real_purchase = F.col("purchase_date") != F.lit(YEAR_ONE).cast("date")

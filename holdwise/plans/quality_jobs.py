@@ -163,30 +163,14 @@ def valuation_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def accepted_values_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows outside each enum column's accepted values, per family (warn rules)."""
     b = build_from(spark, base_dir)
-    parts = []
-    for table, df, enums in (
-        ("detail", b.staged_detail, Q.DETAIL_ENUMS),
-        (
-            "transactions",
-            b.staged_transactions,
-            [("movement_type", tuple(Q.TRANSACTION_TYPES), Q.MOVEMENT_TYPES)]
-            + [("transaction_type", (fam,), vals) for fam, vals in Q.TRANSACTION_TYPES.items()],
-        ),
-    ):
-        for col, fams, values in enums:
-            parts.append(
-                df.where(F.col("product_family").isin(*fams))
-                .groupBy("product_family")
-                .agg(
-                    F.count(F.lit(1)).alias("n_rows"),
-                    F.count_if(~F.col(col).isin(*values)).alias("n_outside"),
-                )
-                .select(F.lit(table).alias("table"), "product_family", F.lit(col).alias("column"), "n_rows", "n_outside")
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = [
+        Q.enum_counts(staged, enums).withColumn("table", F.lit(table))
+        for table, staged, enums in (
+            ("detail", b.staged_detail, Q.DETAIL_ENUMS),
+            ("transactions", b.staged_transactions, Q.TRANSACTION_ENUMS),
+        )
+    ]
+    return counts[0].unionByName(counts[1]).select("table", "product_family", "column", "n_rows", "n_outside")
 
 
 def staging_quality_run(spark: SparkSession, base_dir: str, schema: str = "holdwise_audit") -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from holdwise.operators import audits as A
+from holdwise.operators import quality as Q
 from holdwise.operators.incremental import source_freshness
 from holdwise.plans.build import Build
 from tests.feedrows import fund_balances, fund_detail, positions_df, transactions_df
@@ -62,6 +63,16 @@ def test_filter_by_flag_pattern_and_exact(spark):
     assert filter_by_flag(rows, "holding_matured").count() == 1  # '_' matches any one character
 
 
+def test_values_outside_their_enum(spark):
+    rows = [("funds", "A", "X"), ("funds", "a ", "X"), ("funds", None, "Y"), ("bonds", "A", "Y"), ("bonds", "B", None), (None, "C", "Z")]
+    staged = spark.createDataFrame(rows, "product_family string, kind string, side string")
+    enums = [("kind", ("funds",), ("A",)), ("kind", ("bonds",), ("B",)), ("side", ("funds", "bonds", "none"), ("X",))]
+    counts = {tuple(r) for r in Q.enum_counts(staged, enums).collect()}
+    assert counts == {("funds", "kind", 3, 1), ("bonds", "kind", 2, 1), ("funds", "side", 3, 1), ("bonds", "side", 2, 1)}
+    outside = {tuple(r) for r in Q.values_outside(staged, enums).collect()}
+    assert outside == {("funds", "kind", "a ", 1), ("bonds", "kind", "A", 1), ("funds", "side", "Y", 1), ("bonds", "side", "Y", 1)}
+
+
 def _lots(spark, lots):
     """A build over made-up fund lots: (sync day, account, id, tax id, quantity, gross)."""
     rows = []
