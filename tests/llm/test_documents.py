@@ -83,6 +83,13 @@ def test_golay_keys_meet_within_three_bits():
     assert (own == near).any(axis=(1, 2)).all()
 
 
+def test_near_duplicate_joins_are_never_broadcast(spark, capsys):
+    """Small fingerprint files stand for many keys, which must not be gathered in one process."""
+    prints = spark.createDataFrame([(n, n) for n in range(20)], "fingerprint long, node long")
+    near_duplicates.fingerprint_links(prints).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_packing_is_an_exact_cover(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = mixed(6, ["It's ", "word, ", "3.14 ", "é́", "H̱", "\x1c", "漢字", "\n", "<|endoftext|>", "plain. "], 150, 60) + [prose(1, 4000)]
