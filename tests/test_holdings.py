@@ -157,3 +157,9 @@ def test_exact_percentiles_with_heavy_ties(spark):
 
     found = {(r["k"], r["_p"]): r["_q"] for r in exact_percentiles(df, "k", "v").collect()}
     assert found == {(k, p): pytest.approx(plain(vs, p)) for k, vs in values.items() for p in (0.5, 0.95)}
+
+
+def test_lots_are_shuffled_once_for_sums_and_series(spark, capsys):
+    build = Build(positions_df(spark, [fund_detail("s1", "a", "1"), fund_balances("s1", "a", 5, 50)]), transactions_df(spark, []))
+    build.holding_rows.explain()
+    assert "hashpartitioning(snapshot_id" not in capsys.readouterr().out
