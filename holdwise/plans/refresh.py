@@ -63,7 +63,7 @@ def refresh_touched_holdings(
 ) -> tuple[BuildState, DataFrame]:
     """Upsert the arrivals' lots and movements and the touched holding series; returns the new state and fact."""
     spark = raw_positions.sparkSession
-    arrived_lots = L.resolve_lots(I.touched_snapshots(raw_positions, since))
+    arrived_lots = L.touched_lots(raw_positions, since)
     arrived_moves = MV.canonical_transactions(stage_transactions(I.new_arrivals(raw_transactions, since)))
     lots_version = upsert_buckets(spark, state.lots, arrived_lots, L.LOT_KEY, "state/canonical_lots", bucket_by=CUSTOMER)
     moves_version = upsert_buckets(
