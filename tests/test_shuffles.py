@@ -1,5 +1,6 @@
 """Jobs over raw deliveries sort after the shuffle, or not at all."""
 
+from holdwise.operators import gates
 from holdwise.plans import jobs
 from tests.feedrows import fund_detail, positions_df
 
@@ -12,3 +13,9 @@ def test_newest_deliveries_are_sorted_after_the_shuffle(spark, scratch_dir):
     positions_df(spark, [fund_detail("s", "a", "12345678000195")]).write.parquet(f"{scratch_dir}/raw_positions.parquet")
     above, *rest = plan_of(jobs.latest_delivery(spark, scratch_dir)).split("Exchange")
     assert "Sort" in above and len(rest) == 1 and "Sort" not in rest[0]
+
+
+def test_deliveries_of_a_grain_are_compared_without_sorting(spark):
+    grains = gates.position_grains(positions_df(spark, []))
+    plan = plan_of(grains.groupBy("kind", "snapshot_id", "investment_id").count())
+    assert "Sort" not in plan and plan.count("Exchange") == 1
