@@ -1,8 +1,14 @@
 """Jobs over raw deliveries sort after the shuffle, or not at all."""
 
+import time
+
 from holdwise.operators import gates
+from holdwise.operators.lots import resolve_lots
+from holdwise.operators.movements import co_admitted_pairs, varied_admitted_members
 from holdwise.plans import jobs
-from tests.feedrows import fund_detail, positions_df
+from holdwise.sources.buckets import new_keys
+from holdwise.sources.workspace import stored
+from tests.feedrows import fund_balances, fund_detail, positions_df
 
 
 def plan_of(df):
@@ -19,3 +25,38 @@ def test_deliveries_of_a_grain_are_compared_without_sorting(spark):
     grains = gates.position_grains(positions_df(spark, []))
     plan = plan_of(grains.groupBy("kind", "snapshot_id", "investment_id").count())
     assert "Sort" not in plan and plan.count("Exchange") == 1
+
+
+def test_a_write_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+
+    before, deadline = shuffled(), time.monotonic() + 20
+    stored(spark.range(1000).repartition(3, "id"), "shuffled_once")
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not [name for name in left if name.endswith(".data")]
+
+
+def test_lots_with_another_gross_beside_them_are_found_without_a_shuffle(spark):
+    fund, rows = "12345678000195", []
+    for sync, lots in {"s1": (("a", "1", "10"), ("b", "2", "20")), "s2": (("c", "1", "10"), ("d", "2", "10")), "s3": (("e", "1", "10"),)}.items():
+        for lot, quantity, gross in lots:
+            rows += [fund_detail(sync, lot, fund), fund_balances(sync, lot, quantity, gross)]
+    lots = stored(resolve_lots(positions_df(spark, rows)), "judged_lots")
+    varied = varied_admitted_members(lots)
+    assert "Exchange" not in plan_of(varied)
+    assert {r.investment_id for r in varied.collect()} == {"a", "b"}
+    assert [(r.id_a, r.id_b) for r in co_admitted_pairs(lots).collect()] == [("a", "b")]
+
+
+def test_stored_rows_are_compared_without_moving_them(spark):
+    schema = "id int, text string, note string"
+    before = spark.createDataFrame([(1, "x", None), (2, "y", None), (3, "z", None)], schema)
+    after = spark.createDataFrame([(1, "x", None), (2, None, "y"), (4, "z", None)], schema)
+    changed = new_keys(after, before, ["id"])
+    assert sorted(r.id for r in changed.collect()) == [2, 4]
+    assert "text" not in plan_of(changed).split("Exchange")[0]
