@@ -31,7 +31,7 @@ from holdwise.operators import marts as M
 from holdwise.operators import movements as MV
 from holdwise.operators.staging import stage_transactions
 from holdwise.plans.build import Build
-from holdwise.sources.buckets import changed_buckets, read_buckets, replace_rows, upsert_buckets
+from holdwise.sources.buckets import changed_buckets, new_keys, read_buckets, replace_rows, upsert_buckets
 from holdwise.sources.workspace import new_version_dir, read_version, write_version
 
 SERIES = H.HOLDING_SERIES
@@ -75,10 +75,10 @@ def refresh_touched_holdings(
     old_lots, lots = (read_buckets(spark, version, touched_buckets) for version in (state.lots, lots_version))
     old_moves, moves = (read_buckets(spark, version, touched_buckets) for version in (state.transactions, moves_version))
 
-    changed_lots = lots.subtract(old_lots).select(*L.LOT_KEY)
+    changed_lots = new_keys(lots, old_lots, L.LOT_KEY)
     lots_then_and_now = old_lots.join(changed_lots, L.LOT_KEY, "left_semi").unionByName(lots.join(changed_lots, L.LOT_KEY, "left_semi"))
     ids = lots_then_and_now.select(*ID).distinct()
-    changed_moves = moves.subtract(old_moves).select(*MV.TXN_KEY)
+    changed_moves = new_keys(moves, old_moves, MV.TXN_KEY)
     keyed, keyed_before = MV.attach_holding_key(moves, lots), MV.attach_holding_key(old_moves, old_lots)
     touched = lots_then_and_now.select(*CUSTOMER, *SERIES)
     for movements in (keyed, keyed_before):
