@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from holdwise.llm import personal_data, repeated_strings, secret_ledger
 from tests.llm.texts import corpus, mixed, prose
@@ -110,6 +111,19 @@ def test_trees_learn_from_every_generator():
     assert "masked_mail" in personal_data.fit_detector(np.array(rows), np.array(labels)).thresholds
 
 
+def test_trees_learn_from_all_documents(spark):
+    # made-up numbers of different forms
+    texts = [f"part {k} {10**7 + k * 7919} or 020-{k % 10}946-0958" + " 1" * (k % 40) for k in range(30_000)] + [None, ""]
+    proposed = sum(len(personal_data.candidates(t or "")) for t in texts)
+    assert proposed > 50_000
+    counted = personal_data.counted_candidates(corpus(spark, texts))
+    rows = counted.agg(F.sum("n"), F.count("*")).first()
+    assert rows[0] == proposed
+    coarse = personal_data.counted_candidates(corpus(spark, texts), max_rows=rows[1] // 4)
+    fewer = coarse.agg(F.sum("n"), F.count("*")).first()
+    assert fewer[0] == proposed and fewer[1] <= rows[1] // 4
+
+
 def plain_removal(texts, size):
     data = [(t or "").encode() for t in texts]
     counts = Counter(d[i : i + size] for d in data for i in range(len(d) - size + 1))
