@@ -2,13 +2,13 @@
 
 import time
 
-from holdwise.operators import gates
+from holdwise.operators import gates, retention
 from holdwise.operators.lots import resolve_lots
 from holdwise.operators.movements import co_admitted_pairs, varied_admitted_members
 from holdwise.plans import jobs
 from holdwise.sources.buckets import new_keys
 from holdwise.sources.workspace import stored
-from tests.feedrows import fund_balances, fund_detail, positions_df
+from tests.feedrows import fund_balances, fund_detail, positions_df, transactions_df
 
 
 def plan_of(df):
@@ -60,3 +60,9 @@ def test_stored_rows_are_compared_without_moving_them(spark):
     changed = new_keys(after, before, ["id"])
     assert sorted(r.id for r in changed.collect()) == [2, 4]
     assert "text" not in plan_of(changed).split("Exchange")[0]
+
+
+def test_pruning_moves_payloads_once(spark):
+    positions, transactions = positions_df(spark, []), transactions_df(spark, [])
+    for kept in (retention.needed_positions(positions), retention.needed_transactions(transactions)):
+        assert plan_of(kept).count("Exchange") == 1
